@@ -46,9 +46,13 @@ def scan_feed_text(raw: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
     return raw.select(*cols)
 
 
-def project_rename(feed: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
-    """Keep the seven columns the panel needs under canonical names, plus the download id."""
-    return feed.select(*[F.col(old).alias(new) for new, old in cfg.feed_columns], "fetch_id")
+def project_rename(feed: DataFrame, cfg: PanelConfig = DEFAULT, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Keep the seven columns the panel needs under canonical names, plus the download id.
+
+    ``carry`` names further columns to pass through unchanged (reports keep the
+    raw region text this way).
+    """
+    return feed.select(*[F.col(old).alias(new) for new, old in cfg.feed_columns], "fetch_id", *carry)
 
 
 def strip_counters(df: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
@@ -67,9 +71,9 @@ def parse_dates(df: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
     return df.withColumn("date", cleaning.parse_day_month_year(F.col("date"), cfg))
 
 
-def clean_lines(raw: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
-    """All cleaning stages: typed lines (region, date, five counts, fetch_id)."""
-    df = project_rename(scan_feed_text(raw, cfg), cfg)
+def clean_lines(raw: DataFrame, cfg: PanelConfig = DEFAULT, carry: tuple[str, ...] = ()) -> DataFrame:
+    """All cleaning stages: typed lines (region, date, five counts, fetch_id, carried columns)."""
+    df = project_rename(scan_feed_text(raw, cfg), cfg, carry)
     for stage in (strip_counters, cast_counters, abs_counters, parse_dates):
         df = stage(df, cfg)
     return df
