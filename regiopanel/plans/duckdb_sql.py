@@ -211,11 +211,7 @@ _ANY_MISSING_UNION = "\nUNION ALL ".join(
 ANY_MISSING_SQL = f"{WITH_PANEL} {_ANY_MISSING_UNION}"
 
 REGION_CATALOG_SQL = f"""{WITH_PANEL}, names AS (SELECT DISTINCT region FROM panel WHERE region IS NOT NULL)
-SELECT region,
-       CAST(CASE WHEN region = 'National' THEN 1
-            ELSE (SELECT count(*) FROM names WHERE region = 'National')
-                 + row_number() OVER (PARTITION BY region = 'National' ORDER BY region COLLATE binary)
-            END AS INTEGER) AS position
+SELECT region, CAST(row_number() OVER (ORDER BY region <> 'National', region) AS INTEGER) AS position
 FROM names"""
 
 FORMAT_DATES_SQL = f"""{WITH_PANEL}
@@ -227,4 +223,392 @@ SELECT region, strftime(date, '%Y-%m-%d') AS date, {', '.join(INDICATOR_NAMES)}
 WHERE region = 'National'
   AND date BETWEEN (SELECT max(date) FROM panel) - INTERVAL 30 DAY AND (SELECT max(date) FROM panel)"""
 
-COMPARABLE = COMPARABLE_NAMES
+
+# ---- map statistics and classes -------------------------------------------------------------
+
+_PROBS = "[" + ", ".join(repr(k / 7) for k in range(8)) + "]"
+
+
+def _unpivot(names, source: str = "panel") -> str:
+    return "\nUNION ALL ".join(
+        f"SELECT date, region, '{n}' AS indicator, CAST({n} AS DOUBLE) AS value FROM {source}" for n in names)
+
+
+def _fin(v: str) -> str:
+    return f"CASE WHEN isfinite({v}) THEN {v} END"
+
+
+def _strict(b: str) -> str:
+    return "(" + " AND ".join(f"{b}[{k}] < {b}[{k + 1}]" for k in range(1, 8)) + ")"
+
+
+def _class(v: str, b: str) -> str:
+    return "(1 + " + " + ".join(f"CAST({b}[{k}] <= {v} AS INTEGER)" for k in range(2, 8)) + ")"
+
+
+def _position(v: str, lo: str, hi: str) -> str:
+    return f"CASE WHEN isfinite({v}) THEN CASE WHEN {hi} = {lo} THEN 0.5 ELSE ({v} - {lo}) / ({hi} - {lo}) END END"
+
+
+_QUANTILE_RULE = ("total_cases", "cases_per_100000", "total_tested", "tests_per_1000")
+_ACTIVE_RULE = ("active_cases", "active_cases_per_100000")
+
+
+def _method(ind: str, linear_day: str, b: str) -> str:
+    q = ", ".join(f"'{n}'" for n in _QUANTILE_RULE)
+    a = ", ".join(f"'{n}'" for n in _ACTIVE_RULE)
+    rule = (f"CASE WHEN {ind} IN ({q}) THEN 'quantile' WHEN {ind} IN ({a}) THEN "
+            f"CASE WHEN coalesce({linear_day}, false) THEN 'linear' ELSE 'quantile' END ELSE 'linear' END")
+    return f"CASE WHEN ({rule}) = 'quantile' AND coalesce({_strict(b)}, false) THEN 'quantile' ELSE 'linear' END"
+
+
+_REGIONS_CTE = "br AS (SELECT region, min(geometry) AS geometry FROM boundaries GROUP BY region)"
+_LINEAR_DAYS_CTE = "linday AS (SELECT DISTINCT date FROM panel WHERE date >= DATE '2020-05-01')"
+
+
+def _day_stats(name: str) -> str:
+    return f"""{WITH_PANEL}, {_REGIONS_CTE},
+vals AS (SELECT p.date, {_fin(f'CAST(p.{name} AS DOUBLE)')} AS v, br.region IS NOT NULL AS mapped
+         FROM panel p LEFT JOIN br ON p.region = br.region),
+st AS (SELECT date, CAST(count(v) FILTER (WHERE mapped) AS INTEGER) AS n_values,
+              CASE WHEN count(v) FILTER (WHERE mapped) > 0
+                   THEN quantile_cont(v, {_PROBS}) FILTER (WHERE mapped) END AS breaks,
+              min(v) FILTER (WHERE mapped) AS lo, max(v) FILTER (WHERE mapped) AS hi
+       FROM vals GROUP BY date)"""
+
+
+QUANTILE_BREAKS_SQL = _day_stats("cases_per_100000") + " SELECT date, n_values, breaks FROM st"
+
+VALUE_DOMAIN_SQL = _day_stats("new_cases") + " SELECT date, lo, hi, n_values FROM st"
+
+QUANTILE_CLASS_SQL = _day_stats("cases_per_100000") + f"""
+SELECT p.date, p.region, CAST(p.cases_per_100000 AS DOUBLE) AS value,
+       CASE WHEN isfinite(CAST(p.cases_per_100000 AS DOUBLE)) AND coalesce({_strict('st.breaks')}, false)
+            THEN {_class('CAST(p.cases_per_100000 AS DOUBLE)', 'st.breaks')} END AS class
+FROM panel p JOIN br ON p.region = br.region JOIN st ON st.date = p.date"""
+
+LINEAR_SCALE_SQL = _day_stats("new_cases") + f"""
+SELECT p.date, p.region, CAST(p.new_cases AS DOUBLE) AS value,
+       {_position('CAST(p.new_cases AS DOUBLE)', 'st.lo', 'st.hi')} AS position
+FROM panel p JOIN br ON p.region = br.region JOIN st ON st.date = p.date"""
+
+MAP_CLASSES_ALL_DATES_SQL = f"""{WITH_PANEL}, {_REGIONS_CTE}, {_LINEAR_DAYS_CTE},
+mapped AS (SELECT p.* FROM panel p JOIN br ON p.region = br.region),
+long AS ({_unpivot(INDICATOR_NAMES, 'mapped')}),
+st AS (SELECT date, indicator,
+              CASE WHEN count({_fin('value')}) > 0 THEN quantile_cont({_fin('value')}, {_PROBS}) END AS breaks,
+              min({_fin('value')}) AS lo, max({_fin('value')}) AS hi
+       FROM long GROUP BY date, indicator),
+sm AS (SELECT st.*, {_method('st.indicator', 'linday.date IS NOT NULL', 'st.breaks')} AS method
+       FROM st LEFT JOIN linday ON linday.date = st.date)
+SELECT l.date, l.indicator, l.region, l.value, sm.method,
+       CASE WHEN sm.method = 'quantile' AND isfinite(l.value) THEN {_class('l.value', 'sm.breaks')} END AS class,
+       CASE WHEN sm.method = 'linear' THEN {_position('l.value', 'sm.lo', 'sm.hi')} END AS position
+FROM long l JOIN sm ON sm.date = l.date AND sm.indicator = l.indicator"""
+
+ANTI_JOIN_DATES_SQL = f"""{WITH_PANEL}
+SELECT DISTINCT on_date AS date FROM view_requests r
+WHERE on_date IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM panel p WHERE p.date = r.on_date AND p.date >= DATE '2020-05-01')"""
+
+_PANEL_NO_REGION = [c for c in PANEL_COLUMNS if c != "region"]
+
+
+def _snapshot_select(first: str | None, day: str) -> str:
+    cols = [c for c in _PANEL_NO_REGION if c != first]
+    lead = f"d.{first}, " if first else ""
+    return (f"SELECT {lead}br.region, " + ", ".join(f"d.{c}" for c in cols) + ", br.geometry "
+            f"FROM (SELECT * FROM panel WHERE date = {day}) d RIGHT JOIN br ON d.region = br.region")
+
+
+JOIN_BOUNDARIES_SQL = f"{WITH_PANEL}, {_REGIONS_CTE} " + _snapshot_select(None, "(SELECT max(date) FROM panel)")
+
+REGION_SNAPSHOT_SQL = (f"{WITH_PANEL}, {_REGIONS_CTE} "
+                       + _snapshot_select("cases_per_100000", "(SELECT max(date) FROM panel)"))
+
+
+def _effective_cte(name: str) -> str:
+    return f"""eff AS (
+  SELECT CASE WHEN coalesce((SELECT bool_or({name} IS NULL) FROM panel
+                              WHERE date = (SELECT max(date) FROM panel)), false)
+                   AND (SELECT max(date) FROM panel WHERE {_ALL_PRESENT}) IS NOT NULL
+              THEN (SELECT max(date) FROM panel WHERE {_ALL_PRESENT})
+              ELSE (SELECT max(date) FROM panel) END AS e)"""
+
+
+SNAPSHOT_FALLBACK_SQL = (f"{WITH_PANEL}, {_REGIONS_CTE}, {_effective_cte('cases_per_100000')}, "
+                         f"snap AS ({_snapshot_select('cases_per_100000', '(SELECT e FROM eff)')}) "
+                         "SELECT snap.*, (SELECT e FROM eff) AS effective_date FROM snap")
+
+
+def _classified_ctes(name: str) -> str:
+    return f"""{WITH_PANEL}, {_REGIONS_CTE}, {_LINEAR_DAYS_CTE}, {_effective_cte(name)},
+snap AS (SELECT br.region, (SELECT e FROM eff) AS effective_date, CAST(d.{name} AS DOUBLE) AS value, d.*
+               EXCLUDE (region), br.geometry
+         FROM (SELECT * FROM panel WHERE date = (SELECT e FROM eff)) d RIGHT JOIN br ON d.region = br.region),
+st AS (SELECT CASE WHEN count({_fin('value')}) > 0 THEN quantile_cont({_fin('value')}, {_PROBS}) END AS breaks,
+              min({_fin('value')}) AS lo, max({_fin('value')}) AS hi FROM snap),
+sm AS (SELECT st.*, {_method(f"'{name}'", '(SELECT e FROM eff) IN (SELECT date FROM linday)', 'st.breaks')}
+              AS method FROM st),
+cls AS (SELECT snap.*, sm.method,
+               CASE WHEN sm.method = 'quantile' AND isfinite(snap.value)
+                    THEN {_class('snap.value', 'sm.breaks')} END AS class,
+               CASE WHEN sm.method = 'linear' THEN {_position('snap.value', 'sm.lo', 'sm.hi')} END AS position
+        FROM snap, sm)"""
+
+
+CLASSIFIED_SNAPSHOT_SQL = (_classified_ctes("cases_per_100000")
+                           + " SELECT region, effective_date, value, method, class, position FROM cls")
+
+SERIES_FALLBACK_SQL = f"""{WITH_PANEL},
+b AS (SELECT min(date) AS lo, max(date) AS hi FROM panel),
+fc AS (SELECT min(date) AS fc FROM panel WHERE {_ALL_PRESENT}),
+gap AS (SELECT bool_or(active_cases IS NULL) AS g FROM panel, b
+        WHERE region = 'National' AND date BETWEEN b.lo AND b.hi),
+s AS (SELECT CASE WHEN coalesce(gap.g, false) AND fc.fc IS NOT NULL THEN fc.fc ELSE b.lo END AS s, b.hi
+      FROM b, fc, gap)
+SELECT p.active_cases AS indicator, p.region, p.date, s.s AS effective_from
+FROM panel p, s WHERE p.region = 'National' AND p.date BETWEEN s.s AND s.hi"""
+
+
+def _title(x: str) -> str:
+    return f"array_to_string(list_transform(string_split({x}, ' '), lambda w: upper(w[1]) || lower(w[2:])), ' ')"
+
+
+CAPTION_COLUMNS_SQL = f"""{WITH_PANEL}, b AS (SELECT min(date) AS lo, max(date) AS hi FROM panel)
+SELECT upper('cases per 100000'[1]) || lower('cases per 100000'[2:]) || ' as of ' || strftime(hi, '%d %B %Y')
+           AS map_caption,
+       'National: cases per 100000,' || chr(10) || strftime(lo, '%d %b %Y') || ' to ' || strftime(hi, '%d %b %Y')
+           AS series_caption,
+       {_title("'cases per 100000'")} || ' by Region' AS compare_caption
+FROM b"""
+
+_LABELS = (("total_cases", "Total cases:", "n"), ("cases_per_100000", "Cases per 100,000:", "r"),
+           ("active_cases", "Active cases:", "n"), ("active_cases_per_100000", "Active cases per 100,000:", "r"),
+           ("new_cases", "New cases:", "n"), ("new_cases_per_100000", "New cases per 100,000:", "r"),
+           ("total_deaths", "Total deaths:", "n"), ("new_deaths", "New deaths:", "n"),
+           ("case_fatality_rate", "Case fatality rate:", "r%"), ("mortality_per_100000", "Mortality per 100,000:", "r"),
+           ("total_tested", "Total tested:", "n"), ("new_tested", "New tested:", "n"),
+           ("tests_per_1000", "Tests per 1,000:", "r"))
+
+
+def _rate_text(x: str) -> str:
+    return (f"CASE WHEN {x} IS NULL THEN 'NA' WHEN {x} = CAST('Infinity' AS DOUBLE) THEN 'Inf' "
+            f"WHEN abs({x}) < 0.005 THEN '0' "
+            f"ELSE regexp_replace(regexp_replace(printf('%.2f', {x}), '0+$', ''), '\\.$', '') END")
+
+
+def _summary(prefix: str = "") -> str:
+    items = [f"coalesce({prefix}region, 'NA')", "'Date:'", f"coalesce(strftime({prefix}date, '%Y-%m-%d'), 'NA')"]
+    for col, label, kind in _LABELS:
+        items.append(f"'{label}'")
+        c = f"{prefix}{col}"
+        items.append(f"coalesce(CAST({c} AS VARCHAR), 'NA')" if kind == "n" else _rate_text(c))
+        if kind.endswith("%"):
+            items.append("'%'")
+    return "concat_ws(' ', " + ", ".join(items) + ")"
+
+
+SUMMARY_TEXT_SQL = f"{WITH_PANEL} SELECT region, date, {_summary()} AS summary FROM panel"
+
+MAP_LAYER_SQL = (_classified_ctes("cases_per_100000") + f"""
+SELECT region, effective_date, value, method, class, position,
+       CASE WHEN date IS NOT NULL THEN {_summary()} END AS summary,
+       'Cases per 100000 as of ' || strftime(effective_date, '%d %B %Y') AS caption, geometry
+FROM cls""")
+
+# ---- requests ---------------------------------------------------------------------------------
+
+_NAMES_SQL = ", ".join(f"'{n}'" for n in INDICATOR_NAMES)
+_COMPARABLE_SQL = ", ".join(f"'{n}'" for n in COMPARABLE_NAMES)
+
+VALIDATION_CTE = f"""checked AS (
+  SELECT request_id, view, CASE
+    WHEN view IN ('map', 'region', 'compare') AND NOT coalesce(indicator IN ({_NAMES_SQL}), false)
+      THEN 'unknown_indicator'
+    WHEN view = 'extract'
+         AND coalesce(len(list_filter(indicators, lambda x: NOT coalesce(x IN ({_NAMES_SQL}), false))) > 0, false)
+      THEN 'unknown_indicator'
+    WHEN view = 'compare' AND NOT coalesce(indicator IN ({_COMPARABLE_SQL}), false) THEN 'not_comparable'
+    WHEN view = 'map' AND on_date IS NULL THEN 'missing_date'
+    WHEN view IN ('region', 'extract') AND (date_from IS NULL OR date_to IS NULL) THEN 'missing_date'
+    WHEN view IN ('region', 'extract') AND coalesce(len(regions), 0) = 0 THEN 'no_regions'
+  END AS reason
+  FROM view_requests)"""
+
+REQUEST_VALIDATION_SQL = (f"WITH {VALIDATION_CTE} "
+                          "SELECT request_id, view, reason IS NULL AS valid, reason FROM checked")
+
+
+def _valid(view: str) -> str:
+    return (f"(SELECT r.* FROM view_requests r JOIN checked c ON c.request_id = r.request_id "
+            f"WHERE r.view = '{view}' AND c.reason IS NULL)")
+
+
+SNAPSHOT_REQUESTS_BATCH_SQL = f"""{WITH_PANEL}, {VALIDATION_CTE}, {_REGIONS_CTE}, {_LINEAR_DAYS_CTE},
+maps AS (SELECT request_id, on_date AS d, indicator AS i FROM {_valid('map')}),
+long AS ({_unpivot(INDICATOR_NAMES)}),
+miss AS (SELECT date, indicator, bool_or(value IS NULL) AS m FROM long GROUP BY date, indicator),
+lc AS (SELECT max(date) AS lc FROM panel WHERE {_ALL_PRESENT}),
+eff AS (SELECT maps.request_id, maps.i,
+               CASE WHEN coalesce(miss.m, false) AND lc.lc IS NOT NULL THEN lc.lc ELSE maps.d END AS e
+        FROM maps LEFT JOIN miss ON miss.date = maps.d AND miss.indicator = maps.i, lc),
+mv AS (SELECT l.* FROM long l JOIN br ON l.region = br.region),
+st AS (SELECT date, indicator,
+              CASE WHEN count({_fin('value')}) > 0 THEN quantile_cont({_fin('value')}, {_PROBS}) END AS breaks,
+              min({_fin('value')}) AS lo, max({_fin('value')}) AS hi
+       FROM mv GROUP BY date, indicator),
+pairs AS (SELECT DISTINCT e, i FROM eff),
+pm AS (SELECT pairs.e, pairs.i, st.breaks, st.lo, st.hi,
+              {_method('pairs.i', 'linday.date IS NOT NULL', 'st.breaks')} AS method
+       FROM pairs LEFT JOIN st ON st.date = pairs.e AND st.indicator = pairs.i
+       LEFT JOIN linday ON linday.date = pairs.e),
+layer AS (SELECT pm.*, br.region, mv.value FROM pm CROSS JOIN br
+          LEFT JOIN mv ON mv.date = pm.e AND mv.indicator = pm.i AND mv.region = br.region)
+SELECT eff.request_id, layer.region, layer.e AS effective_date, layer.value, layer.method,
+       CASE WHEN layer.method = 'quantile' AND isfinite(layer.value)
+            THEN {_class('layer.value', 'layer.breaks')} END AS class,
+       CASE WHEN layer.method = 'linear' THEN {_position('layer.value', 'layer.lo', 'layer.hi')} END AS position
+FROM eff JOIN layer ON layer.e = eff.e AND layer.i = eff.i"""
+
+SERIES_REQUESTS_BATCH_SQL = f"""{WITH_PANEL}, {VALIDATION_CTE},
+reqs AS (SELECT request_id, regions[1] AS rg, date_from AS lo, date_to AS hi, indicator AS i
+         FROM {_valid('region')}),
+long AS ({_unpivot(INDICATOR_NAMES)}),
+fc AS (SELECT min(date) AS fc FROM panel WHERE {_ALL_PRESENT}),
+gaps AS (SELECT q.request_id, bool_or(l.value IS NULL) AS g FROM reqs q
+         JOIN long l ON l.region = q.rg AND l.indicator = q.i AND l.date BETWEEN q.lo AND q.hi
+         WHERE lower(q.i) LIKE '%active%' GROUP BY q.request_id),
+st AS (SELECT q.*, CASE WHEN coalesce(gaps.g, false) AND fc.fc IS NOT NULL THEN fc.fc ELSE q.lo END AS s
+       FROM reqs q LEFT JOIN gaps ON gaps.request_id = q.request_id, fc)
+SELECT st.request_id, l.region, l.date, l.value AS indicator, st.s AS effective_from
+FROM st JOIN long l ON l.region = st.rg AND l.indicator = st.i AND l.date BETWEEN st.s AND st.hi"""
+
+_VALUE_CASE = "CASE indicator " + " ".join(
+    f"WHEN '{n}' THEN CAST({n} AS DOUBLE)" for n in INDICATOR_NAMES) + " END"
+
+EXTRACT_REQUESTS_BATCH_SQL = f"""{WITH_PANEL}, {VALIDATION_CTE},
+reqs AS (SELECT request_id, unnest(list_distinct(regions)) AS rg, date_from AS lo, date_to AS hi,
+                CASE WHEN coalesce(len(indicators), 0) = 0 THEN [NULL::VARCHAR]
+                     ELSE list_distinct(indicators) END AS names
+         FROM {_valid('extract')}),
+rows AS (SELECT q.request_id, p.*, unnest(q.names) AS indicator FROM reqs q
+         JOIN panel p ON p.region = q.rg AND p.date BETWEEN q.lo AND q.hi)
+SELECT request_id, region, strftime(date, '%Y-%m-%d') AS date, indicator, {_VALUE_CASE} AS value FROM rows"""
+
+COMPARE_REQUESTS_BATCH_SQL = f"""{WITH_PANEL}, {VALIDATION_CTE},
+counts AS (SELECT indicator, count(*) AS requests FROM {_valid('compare')} GROUP BY indicator),
+long AS ({_unpivot(COMPARABLE_NAMES)})
+SELECT l.indicator, l.region, l.date, l.value, counts.requests FROM long l JOIN counts ON counts.indicator = l.indicator"""
+
+# ---- reports ----------------------------------------------------------------------------------
+
+_TOK_DATE = "CASE WHEN trim(f.date) IN ('', 'NA', 'N/A') THEN NULL ELSE f.date END"
+_PARSED = (f"CASE WHEN regexp_full_match({_TOK_DATE}, '[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}') "
+           f"THEN CAST(try_strptime({_TOK_DATE}, '%d-%m-%Y') AS DATE) END")
+
+FEED_QUARANTINE_SQL = f"""SELECT * FROM (
+  SELECT f.prname, f.pruid, f.date, f.numdeaths, f.numtotal, f.numrecover, f.numtested, f.numtoday, f.fetch_id,
+         f.note,
+         CASE WHEN coalesce(x.status <> 'complete', true) THEN 'incomplete_download'
+              WHEN {_TOK_DATE} IS NULL THEN 'missing_date'
+              WHEN {_PARSED} IS NULL THEN 'bad_date' END AS reason
+  FROM case_feed f LEFT JOIN feed_fetches x ON x.fetch_id = f.fetch_id) q
+WHERE reason IS NOT NULL"""
+
+_RAW_COUNTERS = ("numdeaths", "numtotal", "numrecover", "numtested", "numtoday")
+
+
+def _tok_expr(c: str) -> str:
+    return f"CASE WHEN trim({c}) IN ('', 'NA', 'N/A') THEN NULL ELSE {c} END"
+
+
+_RAW_LINES_CTE = f"""lines AS (
+  SELECT f.prname AS raw_prname, {_PARSED} AS date,
+         {_count(_tok_expr('f.numdeaths'))} AS total_deaths, {_count(_tok_expr('f.numtotal'))} AS total_cases,
+         {_count(_tok_expr('f.numrecover'))} AS total_recovered, {_count(_tok_expr('f.numtested'))} AS total_tested,
+         {_count(_tok_expr('f.numtoday'))} AS new_cases, f.fetch_id
+  FROM case_feed f)"""
+
+FEED_VALIDATION_REPORT_SQL = f"""WITH {_RAW_LINES_CTE},
+per AS (
+  SELECT f.prname,
+         count(*) AS lines,
+         count(*) - count(DISTINCT (f.prname, f.pruid, f.date, f.numdeaths, f.numtotal, f.numrecover, f.numtested,
+                                    f.numtoday, f.fetch_id, f.note)) AS repeated_lines,
+         CAST(sum(CASE WHEN {_TOK_DATE} IS NOT NULL AND {_PARSED} IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS bad_dates,
+         CAST(sum({' + '.join(f"CAST(TRY_CAST(regexp_replace({_tok_expr('f.' + c)}, '[^0-9]', '', 'g') AS BIGINT) IS NULL AS INTEGER)" for c in _RAW_COUNTERS)}) AS BIGINT)
+             AS null_cells,
+         CAST(sum({' + '.join(f"CAST(coalesce(regexp_matches({_tok_expr('f.' + c)}, '[0-9]') AND regexp_matches({_tok_expr('f.' + c)}, '[^0-9]'), false) AS INTEGER)" for c in _RAW_COUNTERS)}) AS BIGINT)
+             AS altered_cells
+  FROM case_feed f GROUP BY f.prname),
+rev AS (
+  SELECT raw_prname, count(*) AS revised_days FROM (
+    SELECT l.raw_prname, l.date FROM lines l JOIN feed_fetches x ON x.fetch_id = l.fetch_id
+    WHERE x.status = 'complete' AND l.date IS NOT NULL
+    GROUP BY l.raw_prname, l.date
+    HAVING count(DISTINCT (l.total_deaths, l.total_cases, l.total_recovered, l.total_tested, l.new_cases)) >= 2) d
+  GROUP BY raw_prname)
+SELECT per.prname, per.lines, per.repeated_lines, per.bad_dates, per.null_cells, per.altered_cells,
+       CAST(coalesce(rev.revised_days, 0) AS BIGINT) AS revised_days
+FROM per LEFT JOIN rev ON per.prname IS NOT DISTINCT FROM rev.raw_prname"""
+
+COVERAGE_REPORT_SQL = f"""{WITH_PANEL},
+s AS (SELECT region, true AS in_panel, false AS has_population, false AS has_boundary FROM panel
+      UNION ALL SELECT region, false, population IS NOT NULL, false FROM pop
+      UNION ALL SELECT region, false, false, true FROM boundaries)
+SELECT region, bool_or(in_panel) AS in_panel, bool_or(has_population) AS has_population,
+       bool_or(has_boundary) AS has_boundary
+FROM s WHERE region IS NOT NULL GROUP BY region"""
+
+LATE_ROWS_REPORT_SQL = f"""WITH {TOKENS_CTE},\n{LINES_CTE}
+SELECT CAST(datediff('day', l.date, CAST(x.fetched_at AS DATE)) AS INTEGER) AS lag_days, count(*) AS lines,
+       count(*) FILTER (WHERE l.region = 'National') AS national_lines
+FROM lines l JOIN feed_fetches x ON x.fetch_id = l.fetch_id
+WHERE x.status = 'complete' AND l.date IS NOT NULL
+GROUP BY 1"""
+
+REVISION_AUDIT_SQL = f"""{WITH_LATEST},
+cl AS (SELECT l.*, x.fetched_at FROM lines l JOIN feed_fetches x ON x.fetch_id = l.fetch_id
+       WHERE x.status = 'complete' AND l.date IS NOT NULL),
+agg AS (SELECT region, date, count(DISTINCT fetch_id) AS downloads,
+               count(DISTINCT (total_deaths, total_cases, total_recovered, total_tested, new_cases)) AS versions,
+               min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
+        FROM cl GROUP BY region, date),
+first_dl AS (SELECT region, date, fetch_id FROM (
+               SELECT region, date, fetch_id,
+                      row_number() OVER (PARTITION BY region, date ORDER BY fetched_at, fetch_id) AS rn FROM cl) q
+             WHERE rn = 1),
+first_cases AS (SELECT c.region, c.date, max(c.total_cases) AS fc FROM cl c JOIN first_dl f
+                ON c.region IS NOT DISTINCT FROM f.region AND c.date = f.date AND c.fetch_id = f.fetch_id
+                GROUP BY c.region, c.date)
+SELECT a.region, a.date, a.downloads, a.versions, a.first_fetched_at, a.last_fetched_at,
+       lt.total_cases - fc.fc AS cases_change
+FROM agg a
+JOIN latest lt ON a.region IS NOT DISTINCT FROM lt.region AND a.date = lt.date
+JOIN first_cases fc ON a.region IS NOT DISTINCT FROM fc.region AND a.date = fc.date"""
+
+# ---- sources, sinks and stored tables ---------------------------------------------------------
+
+SCAN_FEED_FALLBACK_SQL = """WITH pr AS (
+  SELECT file_name, bool_or(status = 'complete') AS ok FROM feed_fetches WHERE source = 'primary' GROUP BY file_name),
+chosen AS (
+  SELECT fetch_id FROM feed_fetches WHERE source = 'primary' AND status = 'complete'
+  UNION ALL
+  SELECT fetch_id FROM (
+    SELECT m.fetch_id, row_number() OVER (PARTITION BY m.file_name ORDER BY m.fetched_at DESC, m.fetch_id DESC) AS rn
+    FROM feed_fetches m JOIN pr ON pr.file_name = m.file_name AND NOT pr.ok
+    WHERE m.source = 'mirror' AND m.status = 'complete') q
+  WHERE rn = 1
+  UNION ALL
+  SELECT fetch_id FROM feed_fetches WHERE source = 'national' AND status = 'complete')
+SELECT * FROM case_feed WHERE fetch_id IN (SELECT fetch_id FROM chosen)"""
+
+SINK_CSV_SQL = EXTRACT_SQL
+
+FEED_TO_PANEL_JOB_SQL = f"{WITH_PANEL} SELECT {_PANEL_SELECT}, strftime(date, '%Y-%m') AS month FROM panel"
+PANEL_INCREMENTAL_MERGE_SQL = FEED_TO_PANEL_JOB_SQL
+PANEL_STREAM_UPSERT_SQL = FEED_TO_PANEL_JOB_SQL
+
+NATIONAL_LATEST_STREAM_SQL = (f"{WITH_PANEL} SELECT {_PANEL_SELECT} FROM panel WHERE region = 'National' "
+                              "AND date = (SELECT max(date) FROM panel WHERE region = 'National')")
