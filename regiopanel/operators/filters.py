@@ -40,8 +40,17 @@ def complete_rows(panel: DataFrame) -> DataFrame:
     return panel.dropna(how="any")
 
 
+def _month(day: Column) -> Column:
+    return F.date_format(day, "yyyy-MM")
+
+
 def on_date(panel: DataFrame, day) -> DataFrame:
-    return panel.where(F.col("date") == _day(day))
+    """Rows of one day; on a panel stored by month, the month predicate prunes partitions."""
+    d = _day(day)
+    out = panel.where(F.col("date") == d)
+    if "month" in panel.columns:
+        out = out.where(F.col("month") == _month(d))
+    return out
 
 
 def of_region(panel: DataFrame, region: str) -> DataFrame:
@@ -49,8 +58,12 @@ def of_region(panel: DataFrame, region: str) -> DataFrame:
 
 
 def in_date_range(panel: DataFrame, lo, hi) -> DataFrame:
-    """Rows with lo <= date <= hi; a reversed range keeps nothing."""
-    return panel.where(F.col("date").between(_day(lo), _day(hi)))
+    """Rows with lo <= date <= hi; a reversed range keeps nothing. Prunes months of a stored panel."""
+    lo_c, hi_c = _day(lo), _day(hi)
+    out = panel.where(F.col("date").between(lo_c, hi_c))
+    if "month" in panel.columns:
+        out = out.where(F.col("month").between(_month(lo_c), _month(hi_c)))
+    return out
 
 
 def of_regions(panel: DataFrame, regions) -> DataFrame:
