@@ -63,7 +63,8 @@ def publish(df: DataFrame, root: str, partition_by: tuple[str, ...] = (), fmt: s
     for key, value in (options or {}).items():
         writer = writer.option(key, value)
     writer.save(path)
-    return path
+    fs, jpath = _fs_and_path(df.sparkSession, path)
+    return fs.makeQualified(jpath).toString()
 
 
 def read_latest(spark: SparkSession, root: str, schema: str | None = None, fmt: str = "parquet") -> DataFrame:
