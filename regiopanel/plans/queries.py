@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from regiopanel.config import DEFAULT
 from regiopanel.operators import aggregates, classify, filters, joins, ordering
-from regiopanel.plans import jobs, panel as panel_plan, reports, requests, views
+from regiopanel.plans import jobs, panel as panel_plan, reports, requests, store, views
 from regiopanel.session import job_folder
 from regiopanel.sources import boundaries as boundary_src
 from regiopanel.sources import fallback, sinks, snapshots
@@ -28,11 +28,21 @@ def _t(spark: SparkSession, tables_dir: str) -> InputTables:
     return InputTables(spark, tables_dir)
 
 
-def _panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _built_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The panel computed from the raw inputs, for the queries that are the build itself."""
     t = _t(spark, tables_dir)
     return panel_plan.indicator_panel(t.case_feed(), t.feed_fetches(), t.population_stats())
 
 
+def _panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored panel (with its month partition column) that views read."""
+    return store.stored_panel(spark, _t(spark, tables_dir))
+
+
+def _rows(df: DataFrame) -> DataFrame:
+    return filters.panel_columns(df)
+
+
 def _regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aggregates.boundary_regions(_t(spark, tables_dir).boundaries())
 
@@ -130,41 +140,41 @@ def round_rates(spark, tables_dir):
 
 
 def cast_counts(spark, tables_dir):
-    return _panel(spark, tables_dir).select(
+    return _built_panel(spark, tables_dir).select(
         "region", "date", "population", "total_cases", "active_cases", "new_cases", "total_deaths",
         "new_deaths", "total_tested", "new_tested")
 
 
 def project_panel(spark, tables_dir):
-    return filters.panel_columns(_panel(spark, tables_dir))
+    return filters.panel_columns(_built_panel(spark, tables_dir))
 
 
 def indicator_panel(spark, tables_dir):
-    return _panel(spark, tables_dir)
+    return _built_panel(spark, tables_dir)
 
 
 # Panel filters, projections and aggregates.
 
 def filter_complete_rows(spark, tables_dir):
-    return filters.complete_rows(_panel(spark, tables_dir))
+    return _rows(filters.complete_rows(_panel(spark, tables_dir)))
 
 
 def filter_date(spark, tables_dir):
     p = _panel(spark, tables_dir)
-    return filters.on_date(p, aggregates.last_date(p))
+    return _rows(filters.on_date(p, aggregates.last_date(p)))
 
 
 def filter_region(spark, tables_dir):
-    return filters.of_region(_panel(spark, tables_dir), DEFAULT.national_region)
+    return _rows(filters.of_region(_panel(spark, tables_dir), DEFAULT.national_region))
 
 
 def filter_date_range(spark, tables_dir):
     p = _panel(spark, tables_dir)
-    return filters.in_date_range(p, p.agg(F.min("date")).scalar(), aggregates.last_date(p))
+    return _rows(filters.in_date_range(p, p.agg(F.min("date")).scalar(), aggregates.last_date(p)))
 
 
 def filter_regions_in(spark, tables_dir):
-    return filters.of_regions(_panel(spark, tables_dir), [DEFAULT.national_region])
+    return _rows(filters.of_regions(_panel(spark, tables_dir), [DEFAULT.national_region]))
 
 
 def project_indicators(spark, tables_dir):
@@ -188,7 +198,7 @@ def any_missing(spark, tables_dir):
 
 
 def order_series(spark, tables_dir):
-    return ordering.order_series(_panel(spark, tables_dir))
+    return _rows(ordering.order_series(_panel(spark, tables_dir)))
 
 
 def region_catalog(spark, tables_dir):
@@ -196,7 +206,7 @@ def region_catalog(spark, tables_dir):
 
 
 def trailing_days(spark, tables_dir):
-    return ordering.trailing_days(_panel(spark, tables_dir))
+    return _rows(ordering.trailing_days(_panel(spark, tables_dir)))
 
 
 def format_dates(spark, tables_dir):
@@ -260,7 +270,7 @@ def snapshot_fallback(spark, tables_dir):
 
 
 def total_snapshot(spark, tables_dir):
-    return views.total_snapshot(_panel(spark, tables_dir))
+    return _rows(views.total_snapshot(_panel(spark, tables_dir)))
 
 
 def region_series(spark, tables_dir):

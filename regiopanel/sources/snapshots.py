@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 PREFIX = "snap-"
 
 
-def _fs_and_path(spark: SparkSession, path: str):
+def fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs_and_path(spark, path)
+    fs, jpath = fs_and_path(spark, path)
     return bool(fs.exists(jpath))
 
 
@@ -36,7 +36,7 @@ def new_version_path(root: str) -> str:
 
 def versions(spark: SparkSession, root: str) -> list[str]:
     """Complete snapshot folders under ``root``, oldest first."""
-    fs, jpath = _fs_and_path(spark, root)
+    fs, jpath = fs_and_path(spark, root)
     if not fs.exists(jpath):
         return []
     found = []
@@ -63,7 +63,7 @@ def publish(df: DataFrame, root: str, partition_by: tuple[str, ...] = (), fmt: s
     for key, value in (options or {}).items():
         writer = writer.option(key, value)
     writer.save(path)
-    fs, jpath = _fs_and_path(df.sparkSession, path)
+    fs, jpath = fs_and_path(df.sparkSession, path)
     return fs.makeQualified(jpath).toString()
 
 
