@@ -612,3 +612,7 @@ PANEL_STREAM_UPSERT_SQL = FEED_TO_PANEL_JOB_SQL
 
 NATIONAL_LATEST_STREAM_SQL = (f"{WITH_PANEL} SELECT {_PANEL_SELECT} FROM panel WHERE region = 'National' "
                               "AND date = (SELECT max(date) FROM panel WHERE region = 'National')")
+
+NATIONAL_MARKER_SQL = (f"{WITH_PANEL}, {_effective_cte('cases_per_100000')} "
+                       f"SELECT region, date AS effective_date, {_summary()} AS summary FROM panel "
+                       "WHERE region = 'National' AND date = (SELECT e FROM eff)")

@@ -289,6 +289,10 @@ def map_layer(spark, tables_dir):
     return views.map_layer(_panel(spark, tables_dir), _regions(spark, tables_dir))
 
 
+def national_marker(spark, tables_dir):
+    return views.national_marker(_panel(spark, tables_dir))
+
+
 def compare_regions(spark, tables_dir):
     return views.compare_regions(_panel(spark, tables_dir))
 

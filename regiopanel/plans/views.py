@@ -165,6 +165,18 @@ def map_layer(panel: DataFrame, regions: DataFrame, name: str = "cases_per_10000
         "geometry")
 
 
+def national_marker(panel: DataFrame, name: str = "cases_per_100000", day=None,
+                    cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """The map's national marker: the national row's pop-up text at the map's effective date.
+
+    The marker follows the map, so it moves with the map's fallback date; no
+    row when the nation has no panel row that day.
+    """
+    e = effective_date(panel, name, day)
+    rows = filters.on_date(filters.of_region(panel, cfg.national_region), e)
+    return rows.select("region", F.col("date").alias("effective_date"), text_summary().alias("summary"))
+
+
 def compare_regions(panel: DataFrame, name: str = "cases_per_100000") -> DataFrame:
     """One comparable indicator for every region and date, the nation included."""
     catalog.check_indicator(name, comparable_only=True)

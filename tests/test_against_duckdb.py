@@ -24,7 +24,7 @@ CORE = ["indicator_panel", "feed_latest_revision", "scan_population", "quantile_
 
 
 def test_every_query_is_registered_once():
-    assert len(NAMES) == len(set(NAMES)) == 70
+    assert len(NAMES) == len(set(NAMES)) == 71
     assert len(WITH_SQL) >= 60
 
 
