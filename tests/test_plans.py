@@ -33,7 +33,10 @@ def test_panel_plan_shuffles_twice_with_one_window_and_no_python(spark, data_dir
     assert "HashAggregate" in plan or "SortAggregate" in plan
     assert feed_side.count("Scan parquet") >= 1
     exec_plan = _plan(df)
-    assert exec_plan.count("Exchange hashpartitioning") == 2 + exec_plan.count("hashpartitioning(GEO")
+    population = exec_plan.count("hashpartitioning(GEO")
+    spread = exec_plan.count("hashpartitioning(fetch_id")  # only for inputs with fewer splits than cores
+    assert spread <= 1
+    assert exec_plan.count("Exchange hashpartitioning") == 2 + population + spread
 
 
 def test_filters_and_pruning_reach_the_feed_scan(spark, data_dir):
