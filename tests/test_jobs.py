@@ -88,3 +88,14 @@ def test_national_latest_stream(spark, tables, full_panel, tmp_path):
     cols, rows = full_panel
     latest = max((r for r in rows if r[0] == "National"), key=lambda r: r[2])
     assert spark_rows(got) == (cols[:-1], [latest[:-1]])
+
+
+def test_command_line_builds_and_merges(spark, tables, full_panel, tmp_path):
+    from regiopanel.__main__ import main
+
+    out = str(tmp_path / "cli")
+    main(["build-panel", "--input", tables.root, "--output", out], spark=spark)
+    assert spark_rows(jobs.read_panel(spark, out)) == full_panel
+    main(["merge", "--input", tables.root, "--output", out, "--feed", tables.path("case_feed")], spark=spark)
+    assert spark_rows(jobs.read_panel(spark, out)) == full_panel
+    assert main(["store-boundaries", "--input", tables.root, "--output", str(tmp_path / "b")], spark=spark)
