@@ -317,11 +317,14 @@ def series_requests_batch(spark, tables_dir):
 
 
 def extract_requests_batch(spark, tables_dir):
+    """Answer the extract requests, write each answer as its own CSV folder, return the answers.
+
+    The answers are deterministic and cheap to recompute, so the returned rows
+    are the computed ones rather than a re-parse of the CSV text.
+    """
     answers = requests.extract_requests_batch(_panel(spark, tables_dir), _t(spark, tables_dir).view_requests())
-    root = requests.write_request_answers(answers, job_folder(spark, "extract_requests"))
-    back = sinks.read_csv(spark, root, "region string, date string, indicator string, value double, "
-                                       "request_id bigint")
-    return back.select("request_id", "region", "date", "indicator", "value")
+    requests.write_request_answers(answers, job_folder(spark, "extract_requests"))
+    return answers
 
 
 def compare_requests_batch(spark, tables_dir):
