@@ -27,6 +27,8 @@ from regiopanel.sources.population import scan_population
 
 STATE_DDL = ("region string, date date, total_deaths bigint, total_cases bigint, total_recovered bigint, "
              "total_tested bigint, new_cases bigint, fetch_id bigint, fetched_at timestamp_ntz")
+# Stored tables are partitioned by month and sorted by date and region within each file.
+BY_MONTH = {"partition_by": ("month",), "sort_by": ("date", "region")}
 STATE_COLUMNS = ("region", "date", "total_deaths", "total_cases", "total_recovered", "total_tested",
                  "new_cases", "fetch_id", "fetched_at")
 
@@ -63,10 +65,10 @@ def build_panel(spark: SparkSession, raw_feed: DataFrame, fetches: DataFrame, po
     recomputing the feed aggregation.
     """
     state = panel_plan.latest_feed_rows(raw_feed, fetches, cfg)
-    snapshots.publish(_with_state_month(state), f"{root}/state", partition_by=("month",))
+    snapshots.publish(_with_state_month(state), f"{root}/state", **BY_MONTH)
     stored = read_state(spark, root)
     population = scan_population(population_stats, cfg)
-    path = snapshots.publish(panel_from_state(stored, population, cfg), f"{root}/panel", partition_by=("month",))
+    path = snapshots.publish(panel_from_state(stored, population, cfg), f"{root}/panel", **BY_MONTH)
     _publish_progress(spark, root, stored)
     return path
 
@@ -95,11 +97,11 @@ def merge_downloads(spark: SparkSession, new_raw_lines: DataFrame, fetches: Data
     if snapshots.latest_version(spark, f"{root}/state") is None:
         if new.isEmpty():
             return None
-        snapshots.publish(_with_state_month(new), f"{root}/state", partition_by=("month",))
+        snapshots.publish(_with_state_month(new), f"{root}/state", **BY_MONTH)
         stored = read_state(spark, root)
         population = scan_population(population_stats, cfg)
         path = snapshots.publish(panel_from_state(stored, population, cfg), f"{root}/panel",
-                                 partition_by=("month",))
+                                 **BY_MONTH)
         _publish_progress(spark, root, stored)
         return path
 
@@ -115,7 +117,7 @@ def merge_downloads(spark: SparkSession, new_raw_lines: DataFrame, fetches: Data
     touched_old = old_state.join(keys, on_key, "left_semi")
     merged = revisions.latest_revision(touched_old.unionByName(new))
     state = untouched.unionByName(merged.select(*untouched.columns))
-    snapshots.publish(_with_state_month(state), f"{root}/state", partition_by=("month",))
+    snapshots.publish(_with_state_month(state), f"{root}/state", **BY_MONTH)
     stored = read_state(spark, root)
 
     # Recompute each touched region from its earliest changed day; older rows keep their values.
@@ -128,6 +130,6 @@ def merge_downloads(spark: SparkSession, new_raw_lines: DataFrame, fetches: Data
     old_panel = read_panel(spark, root)
     kept = old_panel.join(touched, old_panel["region"].eqNullSafe(touched["_touched"]), "left").where(
         F.col("from_date").isNull() | (F.col("date") < F.col("from_date"))).select(*old_panel.columns)
-    path = snapshots.publish(kept.unionByName(fresh), f"{root}/panel", partition_by=("month",))
+    path = snapshots.publish(kept.unionByName(fresh), f"{root}/panel", **BY_MONTH)
     _publish_progress(spark, root, new)
     return path

@@ -9,7 +9,6 @@ that reach the scan.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,9 +20,6 @@ from regiopanel.functions import text
 from regiopanel.functions.rates import is_finite
 from regiopanel.operators import aggregates, classify, filters, joins
 
-PANEL_NO_REGION = [c for c in catalog.PANEL_COLUMNS if c != "region"]
-
-
 def _day(panel: DataFrame, day) -> Column:
     if day is None:
         return aggregates.last_date(panel)
@@ -242,12 +238,3 @@ def format_dates(panel: DataFrame) -> DataFrame:
     d = panel.select("date").distinct()
     return d.select("date", text.iso_date(F.col("date")).alias("iso"),
                     text.long_date(F.col("date")).alias("long"), text.short_date(F.col("date")).alias("short"))
-
-
-def trailing_window(panel: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
-    lo, hi = default_extract_range(panel, cfg)
-    return filters.in_date_range(panel, lo, hi)
-
-
-def dates_of(d: dt.date | str) -> dt.date:
-    return d if isinstance(d, dt.date) else dt.date.fromisoformat(d)

@@ -54,9 +54,19 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
 
 
 def publish(df: DataFrame, root: str, partition_by: tuple[str, ...] = (), fmt: str = "parquet",
-            options: dict | None = None) -> str:
-    """Write ``df`` as a new snapshot of the table at ``root``; return its folder."""
+            options: dict | None = None, sort_by: tuple[str, ...] = ()) -> str:
+    """Write ``df`` as a new snapshot of the table at ``root``; return its folder.
+
+    A partitioned write is rebalanced on its partition columns first, so AQE
+    sizes the output files: big partitions are split, small ones merged.
+    ``sort_by`` orders rows within each file, which keeps Parquet row-group
+    statistics tight for the columns readers filter on.
+    """
     path = new_version_path(root)
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    if partition_by or sort_by:
+        df = df.sortWithinPartitions(*partition_by, *sort_by)
     writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -221,3 +221,15 @@ def test_region_catalog_puts_the_nation_first(golden):
     panel, _ = golden
     rows = ordering.region_catalog(panel, CFG).orderBy("position").collect()
     assert [(r.region, r.position) for r in rows] == [("Country", 1), ("Alpha", 2), ("Beta", 3), ("Gamma", 4)]
+
+
+def test_indicator_projection_forms(golden):
+    panel, _ = golden
+    first = filters.indicator_first(panel, "new_tested")
+    assert first.columns[0] == "new_tested" and sorted(first.columns) == sorted(catalog.PANEL_COLUMNS)
+    listed = filters.keys_and_indicators(panel, ["tests_per_1000", "total_cases", "tests_per_1000"])
+    assert listed.columns == ["region", "date", "tests_per_1000", "total_cases"]
+    single = filters.indicator_column(panel, "new_tested")
+    assert single.columns == ["indicator", "region", "date"] and dict(single.dtypes)["indicator"] == "bigint"
+    with pytest.raises(catalog.UnknownIndicator):
+        filters.indicator_column(panel, "deaths")
