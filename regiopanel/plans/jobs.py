@@ -1,13 +1,19 @@
 """Batch jobs that build and maintain the stored panel.
 
-Storage layout under a job root (all tables are versioned snapshots, see
-``sources.snapshots``):
+Storage layout under a job root:
 
 * ``state``    the latest cleaned revision per (region, date), all series and
                days, with the download time and id that won;
-* ``panel``    the sixteen-column panel plus ``month``, partitioned by month;
+* ``panel``    the sixteen-column panel plus ``month``;
 * ``progress`` one row naming the last merged download.
 
+State and panel are partitioned by month. A full rebuild publishes them as new
+snapshot versions (``sources.snapshots``), so readers keep the previous
+version until the rebuild has committed. A merge rewrites only the months its
+lines touch, by dynamic partition overwrite of the current version: each month
+is swapped in whole when the job commits, and a merge stopped half-way is
+completed by running it again, since merging is idempotent.
+
 The panel is a pure function of the state and the population table, so a
 merge only has to update the state's touched keys and recompute the touched
 regions from their earliest changed day.
@@ -52,7 +58,12 @@ def read_panel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _publish_progress(spark: SparkSession, root: str, merged: DataFrame) -> str:
-    row = merged.agg(F.max("fetch_id").alias("last_fetch_id"), F.max("fetched_at").alias("last_fetched_at"))
+    """Record the latest download merged so far (the greatest over this and earlier merges)."""
+    seen = merged.select(F.col("fetch_id").alias("last_fetch_id"), F.col("fetched_at").alias("last_fetched_at"))
+    if snapshots.latest_version(spark, f"{root}/progress") is not None:
+        seen = seen.unionByName(snapshots.read_latest(spark, f"{root}/progress").select(
+            "last_fetch_id", "last_fetched_at"))
+    row = seen.agg(F.max("last_fetch_id").alias("last_fetch_id"), F.max("last_fetched_at").alias("last_fetched_at"))
     return snapshots.publish(row.withColumn("merged_at", F.localtimestamp()), f"{root}/progress")
 
 
@@ -64,13 +75,7 @@ def build_panel(spark: SparkSession, raw_feed: DataFrame, fetches: DataFrame, po
     which cuts the lineage: a lost executor re-reads stored files instead of
     recomputing the feed aggregation.
     """
-    state = panel_plan.latest_feed_rows(raw_feed, fetches, cfg)
-    snapshots.publish(_with_state_month(state), f"{root}/state", **BY_MONTH)
-    stored = read_state(spark, root)
-    population = scan_population(population_stats, cfg)
-    path = snapshots.publish(panel_from_state(stored, population, cfg), f"{root}/panel", **BY_MONTH)
-    _publish_progress(spark, root, stored)
-    return path
+    return build_from_state(spark, panel_plan.latest_feed_rows(raw_feed, fetches, cfg), population_stats, root, cfg)
 
 
 def feed_to_panel_job(spark: SparkSession, input_dir: str, output_root: str, cfg: PanelConfig = DEFAULT) -> str:
@@ -83,53 +88,80 @@ def feed_to_panel_job(spark: SparkSession, input_dir: str, output_root: str, cfg
     return build_panel(spark, raw, fetches, stats, output_root, cfg)
 
 
+def _months(df: DataFrame) -> list[str]:
+    """Distinct months of a DataFrame's dates; bounded by the date span (twelve a year)."""
+    return sorted(r.month for r in df.select(F.date_format("date", "yyyy-MM").alias("month")).distinct().collect()
+                  if r.month is not None)
+
+
+def _replace_months(spark: SparkSession, rows: DataFrame, table: str, staging: str) -> None:
+    """Stage ``rows`` (which read the table), then swap their months into the table."""
+    staged = snapshots.publish(rows, staging, **BY_MONTH)
+    snapshots.overwrite_partitions(spark.read.parquet(staged), table, **BY_MONTH)
+    snapshots.remove(spark, staged)
+
+
 def merge_downloads(spark: SparkSession, new_raw_lines: DataFrame, fetches: DataFrame,
                     population_stats: DataFrame, root: str, cfg: PanelConfig = DEFAULT) -> str | None:
-    """Merge newly arrived feed lines into the stored state and panel; return the new panel folder.
-
-    Lines of incomplete downloads are skipped. The result equals a full rebuild
-    over all lines merged so far, whatever their lateness or order, and merging
-    the same lines again changes nothing. With no stored state yet, this is a
-    full build from the given lines. Returns None when no usable line arrived.
+    """Merge newly arrived feed lines into the stored state and panel; return the panel folder.
+
+    Lines of incomplete downloads are skipped. Only the months the new lines
+    touch are rewritten: the state's touched months are re-aggregated with the
+    new lines, and the panel is recomputed for each touched region from its
+    earliest changed day, so the deltas after a revised day are corrected. The
+    result equals a full rebuild over all lines merged so far, whatever their
+    lateness or order, and merging the same lines again changes nothing. With
+    no stored state yet this is a full build. Returns None when no usable line
+    arrived.
     """
     lines = feed_src.lines_of_complete_downloads(feed_src.clean_lines(new_raw_lines, cfg), fetches)
     new = revisions.latest_revision(lines)
     if snapshots.latest_version(spark, f"{root}/state") is None:
         if new.isEmpty():
             return None
-        snapshots.publish(_with_state_month(new), f"{root}/state", **BY_MONTH)
-        stored = read_state(spark, root)
-        population = scan_population(population_stats, cfg)
-        path = snapshots.publish(panel_from_state(stored, population, cfg), f"{root}/panel",
-                                 **BY_MONTH)
-        _publish_progress(spark, root, stored)
-        return path
-
-    # Persist the batch's best lines once: they drive the state, the touched set and progress.
-    new_path = snapshots.publish(new, f"{root}/incoming")
-    new = spark.read.parquet(new_path)
+        return build_from_state(spark, new, population_stats, root, cfg)
+
+    staging = f"{root}/_staging"
+    incoming = snapshots.publish(new, f"{staging}/incoming")
+    new = spark.read.parquet(incoming)
     if new.isEmpty():
+        snapshots.remove(spark, incoming)
         return None
-    old_state = read_state(spark, root)
-    keys = new.select("region", "date")
-    on_key = (old_state["region"].eqNullSafe(keys["region"])) & (old_state["date"] == keys["date"])
-    untouched = old_state.join(keys, on_key, "left_anti")
-    touched_old = old_state.join(keys, on_key, "left_semi")
-    merged = revisions.latest_revision(touched_old.unionByName(new))
-    state = untouched.unionByName(merged.select(*untouched.columns))
-    snapshots.publish(_with_state_month(state), f"{root}/state", **BY_MONTH)
-    stored = read_state(spark, root)
+    state_table = snapshots.latest_version(spark, f"{root}/state")
+    panel_table = snapshots.latest_version(spark, f"{root}/panel")
+
+    # State: re-aggregate the months that received lines.
+    state_months = _months(new)
+    old_state = read_state(spark, root).where(F.date_format("date", "yyyy-MM").isin(state_months))
+    merged = revisions.latest_revision(old_state.unionByName(new))
+    _replace_months(spark, _with_state_month(merged.select(*STATE_COLUMNS)), state_table, f"{staging}/state")
 
-    # Recompute each touched region from its earliest changed day; older rows keep their values.
+    # Panel: touched regions from their earliest changed day; other rows of those months stay.
     touched = new.groupBy(F.col("region").alias("_touched")).agg(F.min("date").alias("from_date"))
+    stored = read_state(spark, root)
     region_rows = stored.join(touched, stored["region"].eqNullSafe(touched["_touched"]), "left_semi")
-    population = scan_population(population_stats, cfg)
-    fresh = panel_from_state(region_rows, population, cfg)
+    fresh = panel_from_state(region_rows, scan_population(population_stats, cfg), cfg)
     fresh = fresh.join(touched, fresh["region"].eqNullSafe(touched["_touched"]), "inner").where(
         F.col("date") >= F.col("from_date")).select(*fresh.columns)
-    old_panel = read_panel(spark, root)
+    fresh_path = snapshots.publish(fresh, f"{staging}/fresh")
+    fresh = spark.read.schema(panel_plan.STORED_PANEL_DDL).parquet(fresh_path)
+    panel_months = _months(fresh)
+    old_panel = read_panel(spark, root).where(F.col("month").isin(panel_months))
     kept = old_panel.join(touched, old_panel["region"].eqNullSafe(touched["_touched"]), "left").where(
         F.col("from_date").isNull() | (F.col("date") < F.col("from_date"))).select(*old_panel.columns)
-    path = snapshots.publish(kept.unionByName(fresh), f"{root}/panel", **BY_MONTH)
+    _replace_months(spark, kept.unionByName(fresh), panel_table, f"{staging}/panel")
     _publish_progress(spark, root, new)
+    snapshots.remove(spark, fresh_path)
+    snapshots.remove(spark, incoming)
+    return panel_table
+
+
+def build_from_state(spark: SparkSession, state: DataFrame, population_stats: DataFrame, root: str,
+                     cfg: PanelConfig = DEFAULT) -> str:
+    """Publish ``state`` and the panel derived from it as new snapshots; return the panel folder."""
+    snapshots.publish(_with_state_month(state.select(*STATE_COLUMNS)), f"{root}/state", **BY_MONTH)
+    stored = read_state(spark, root)
+    population = scan_population(population_stats, cfg)
+    path = snapshots.publish(panel_from_state(stored, population, cfg), f"{root}/panel", **BY_MONTH)
+    _publish_progress(spark, root, stored)
     return path

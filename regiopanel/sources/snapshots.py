@@ -77,6 +77,25 @@ def publish(df: DataFrame, root: str, partition_by: tuple[str, ...] = (), fmt: s
     return fs.makeQualified(jpath).toString()
 
 
+def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...],
+                         sort_by: tuple[str, ...] = ()) -> None:
+    """Replace, inside the table at ``path``, exactly the partitions present in ``df``.
+
+    Uses Spark's dynamic partition overwrite: other partitions are left as they
+    are, and each replaced partition is swapped in when the job commits.
+    ``df`` must not read the partitions it replaces; stage it first.
+    """
+    out = df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created (a staging copy), never an input."""
+    fs, jpath = fs_and_path(spark, path)
+    fs.delete(jpath, True)
+
+
 def read_latest(spark: SparkSession, root: str, schema: str | None = None, fmt: str = "parquet") -> DataFrame:
     """The current version of the table at ``root``."""
     path = latest_version(spark, root)
