@@ -78,3 +78,19 @@ def test_deltas_sum_to_last_minus_first_whatever_the_input_order(spark, values,
 def test_a_null_spoils_its_delta_and_the_next(spark):
     df = windows.cumulative_to_delta(_series(spark, [5, None, 9, 12]), {"new_tested": "total_tested"})
     assert [r.new_tested for r in sorted(df.collect(), key=lambda r: r.date)] == [0, None, None, 3]
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.text(min_size=1, max_size=6), min_size=1, max_size=60, unique=True), st.integers(1, 9))
+def test_region_numbering_is_consecutive_across_partitions(spark, names, parts):
+    from regiopanel.config import PanelConfig
+    from regiopanel.operators import ordering
+
+    cfg = PanelConfig(national_region=names[0])
+    panel = spark.createDataFrame([(n, dt.date(2020, 5, 1)) for n in names] + [(None, dt.date(2020, 5, 1))],
+                                  "region string, date date").repartition(parts)
+    rows = ordering.region_catalog(panel, cfg).collect()
+    got = [r.region for r in sorted(rows, key=lambda r: r.position)]
+    rest = sorted(names[1:], key=lambda s: s.encode("utf-8"))
+    assert got == [names[0]] + rest
+    assert sorted(r.position for r in rows) == list(range(1, len(names) + 1))
