@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regiopanel.config import DEFAULT, PanelConfig
 from regiopanel.plans import jobs
+from regiopanel.plans import panel as panel_plan
 from regiopanel.session import shared_root
 from regiopanel.sources import snapshots
 from regiopanel.sources.tables import InputTables
@@ -50,5 +51,6 @@ def stored_panel(spark: SparkSession, tables: InputTables, cfg: PanelConfig = DE
     """The stored panel for these inputs (sixteen columns and month), built if absent."""
     root = f"{shared_root(spark)}/panel_store/{input_signature(spark, tables, cfg)}"
     if snapshots.latest_version(spark, f"{root}/panel") is None:
-        jobs.build_panel(spark, tables.case_feed(), tables.feed_fetches(), tables.population_stats(), root, cfg)
+        panel = panel_plan.indicator_panel(tables.case_feed(), tables.feed_fetches(), tables.population_stats(), cfg)
+        snapshots.publish(panel_plan.with_month(panel), f"{root}/panel", **jobs.BY_MONTH)
     return jobs.read_panel(spark, root)
