@@ -129,7 +129,8 @@ def _classified_rows(panel: DataFrame, regions: DataFrame, name: str, day, cfg:
     snap = joins.join_boundaries(filters.on_date(panel, e), regions).withColumns({
         "effective_date": e, "value": F.col(name).cast("double")})
     finite = snap.select("effective_date", F.when(is_finite(F.col("value")), F.col("value")).alias("value"))
-    stats = aggregates.day_statistics(finite, ["effective_date"], cfg.quantile_classes)
+    stats = aggregates.day_statistics(finite, ["effective_date"], cfg.quantile_classes,
+                                      distributed=aggregates.wide_days(regions))
     linear_days = classify.linear_active_days(panel, cfg).withColumnRenamed("date", "effective_date")
     stats = stats.join(F.broadcast(linear_days), "effective_date", "left").withColumn(
         "method", classify.scale_method(F.lit(name), F.col("effective_date"),

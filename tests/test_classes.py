@@ -121,3 +121,33 @@ def test_a_larger_value_never_gets_a_lower_class(spark, values):
     pos = classify.linear_positions(panel, regions, "cases_per_100000").collect()
     ordered = [p for _, p in sorted((r.value, r.position) for r in pos)]
     assert ordered == sorted(ordered) and all(0 <= p <= 1 for p in ordered)
+
+
+def _close(a, b):
+    if a is None or b is None:
+        return a is None and b is None
+    return len(a) == len(b) and all(math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-9) for x, y in zip(a, b))
+
+
+@pytest.mark.parametrize("values", [
+    [1, 2, 3, 5, 8, 13, 21, 34, 55, 89, 144, 233, 377],
+    [0, 10, 20, 30, 40, 50, 60, 70],
+    [0, 0, 0, 0, 0, 0, 1, 2, 3, 5, 8, 50, 100],
+    [5, 5, 5], [7], [None, math.inf],
+])
+def test_distributed_breaks_equal_in_task_breaks(spark, values):
+    panel, regions = _day(spark, values)
+    a = aggregates.quantile_breaks(panel, regions, "cases_per_100000", distributed=False).first()
+    b = aggregates.quantile_breaks(panel, regions, "cases_per_100000", distributed=True).first()
+    assert a.n_values == b.n_values and _close(a.breaks, b.breaks)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(0, 4), st.floats(-1e6, 1e6, allow_nan=False)), min_size=1, max_size=300),
+       st.integers(1, 7))
+def test_distributed_breaks_over_many_days_and_partitions(spark, pairs, parts):
+    rows = [(f"r{i:03d}", DAY + dt.timedelta(days=d), v) for i, (d, v) in enumerate(pairs)]
+    values = spark.createDataFrame(rows, "region string, date date, value double").repartition(parts)
+    a = {r.date: r.breaks for r in aggregates.day_statistics(values, ["date"], 7).collect()}
+    b = {r.date: r.breaks for r in aggregates.day_statistics(values, ["date"], 7, distributed=True).collect()}
+    assert a.keys() == b.keys() and all(_close(a[k], b[k]) for k in a)
