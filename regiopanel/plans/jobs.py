@@ -137,12 +137,26 @@ def merge_downloads(spark: SparkSession, new_raw_lines: DataFrame, fetches: Data
     _replace_months(spark, _with_state_month(merged.select(*STATE_COLUMNS)), state_table, f"{staging}/state")
 
     # Panel: touched regions from their earliest changed day; other rows of those months stay.
+    # Each touched region is recomputed from its last panel row before that day, the seed of its
+    # deltas; a narrow scan of the old panel finds it, so the state is read from that month on.
     touched = new.groupBy(F.col("region").alias("_touched")).agg(F.min("date").alias("from_date"))
-    stored = read_state(spark, root)
-    region_rows = stored.join(touched, stored["region"].eqNullSafe(touched["_touched"]), "left_semi")
+    old_keys = read_panel(spark, root).select("region", "date")
+    seeds = old_keys.join(touched, old_keys["region"].eqNullSafe(touched["_touched"])).where(
+        F.col("date") < F.col("from_date")).groupBy(F.col("_touched").alias("_seeded")).agg(
+        F.max("date").alias("seed_date"))
+    starts = touched.join(seeds, touched["_touched"].eqNullSafe(seeds["_seeded"]), "left").select(
+        "_touched", "from_date", F.coalesce("seed_date", "from_date").alias("start"))
+    starts_path = snapshots.publish(starts, f"{staging}/starts")
+    starts = spark.read.parquet(starts_path)
+    first_month = starts.agg(F.date_format(F.min("start"), "yyyy-MM")).first()[0]
+    state_rows = snapshots.read_latest(spark, f"{root}/state", STATE_DDL + ", month string").where(
+        F.col("month") >= first_month).drop("month")
+    region_rows = state_rows.join(starts, state_rows["region"].eqNullSafe(starts["_touched"])).where(
+        F.col("date") >= F.col("start")).select(*STATE_COLUMNS)
     fresh = panel_from_state(region_rows, scan_population(population_stats, cfg), cfg)
-    fresh = fresh.join(touched, fresh["region"].eqNullSafe(touched["_touched"]), "inner").where(
+    fresh = fresh.join(starts, fresh["region"].eqNullSafe(starts["_touched"]), "inner").where(
         F.col("date") >= F.col("from_date")).select(*fresh.columns)
+    touched = starts.select("_touched", "from_date")
     fresh_path = snapshots.publish(fresh, f"{staging}/fresh")
     fresh = spark.read.schema(panel_plan.STORED_PANEL_DDL).parquet(fresh_path)
     panel_months = _months(fresh)
@@ -151,8 +165,8 @@ def merge_downloads(spark: SparkSession, new_raw_lines: DataFrame, fetches: Data
         F.col("from_date").isNull() | (F.col("date") < F.col("from_date"))).select(*old_panel.columns)
     _replace_months(spark, kept.unionByName(fresh), panel_table, f"{staging}/panel")
     _publish_progress(spark, root, new)
-    snapshots.remove(spark, fresh_path)
-    snapshots.remove(spark, incoming)
+    for path in (fresh_path, starts_path, incoming):
+        snapshots.remove(spark, path)
     return panel_table
 
 
