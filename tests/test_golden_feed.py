@@ -233,3 +233,24 @@ def test_indicator_projection_forms(golden):
     assert single.columns == ["indicator", "region", "date"] and dict(single.dtypes)["indicator"] == "bigint"
     with pytest.raises(catalog.UnknownIndicator):
         filters.indicator_column(panel, "deaths")
+
+
+def test_regions_given_as_a_table_become_a_semi_join(golden, spark):
+    panel, _ = golden
+    names = spark.createDataFrame([("Alpha",), ("Alpha",), (None,), ("Nowhere",)], "name string")
+    rows = filters.of_regions(panel, names)
+    assert "LeftSemi" in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(r.date.isoformat() for r in rows.collect()) == [
+        "2020-03-21", "2020-04-17", "2020-04-18", "2020-05-01", "2020-05-02"]
+    assert filters.of_regions(panel, ["Alpha", "Alpha", None]).count() == 5
+    assert filters.of_regions(panel, []).count() == 0
+
+
+def test_unknown_indicators_are_rejected_before_any_plan(golden):
+    panel, regions = golden
+    for call in (lambda: views.region_snapshot(panel, regions, "Total_Cases"),
+                 lambda: views.classified_snapshot(panel, regions, " new_cases"),
+                 lambda: views.region_series(panel, "Alpha", None, None, "deaths", CFG),
+                 lambda: aggregates.quantile_breaks(panel, regions, "cases per 100000")):
+        with pytest.raises(catalog.UnknownIndicator):
+            call()
