@@ -99,3 +99,17 @@ def test_command_line_builds_and_merges(spark, tables, full_panel, tmp_path):
     main(["merge", "--input", tables.root, "--output", out, "--feed", tables.path("case_feed")], spark=spark)
     assert spark_rows(jobs.read_panel(spark, out)) == full_panel
     assert main(["store-boundaries", "--input", tables.root, "--output", str(tmp_path / "b")], spark=spark)
+
+
+def test_lines_wait_until_their_download_is_logged(spark, tables, full_panel, tmp_path):
+    root = str(tmp_path / "pending")
+    fetches, feed, stats = tables.feed_fetches(), tables.case_feed(), tables.population_stats()
+    late_ids = fetches.orderBy(F.col("fetched_at").desc()).limit(40).select("fetch_id")
+    logged_early = fetches.join(late_ids, "fetch_id", "left_anti")
+    jobs.merge_downloads(spark, feed, logged_early, stats, root)
+    assert snapshots.read_latest(spark, f"{root}/pending").count() > 0
+    assert spark_rows(jobs.read_panel(spark, root)) != full_panel
+    empty = feed.limit(0)
+    jobs.merge_downloads(spark, empty, fetches, stats, root)
+    assert spark_rows(jobs.read_panel(spark, root)) == full_panel
+    assert snapshots.read_latest(spark, f"{root}/pending").count() == 0
