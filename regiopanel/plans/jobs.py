@@ -101,7 +101,7 @@ def _replace_months(spark: SparkSession, rows: DataFrame, table: str, staging: s
     snapshots.remove(spark, staged)
 
 
-def _with_pending(spark: SparkSession, raw_lines: DataFrame, fetches: DataFrame, root: str) -> DataFrame:
+def with_pending_lines(spark: SparkSession, raw_lines: DataFrame, fetches: DataFrame, root: str) -> DataFrame:
     """Add lines waiting for their download to appear in the fetch log, and update that wait list.
 
     A line can land before its download is logged. Such lines are kept under
@@ -125,7 +125,7 @@ def merge_downloads(spark: SparkSession, new_raw_lines: DataFrame, fetches: Data
     """Merge newly arrived feed lines into the stored state and panel; return the panel folder.
 
     Lines of incomplete downloads are skipped; lines of downloads not yet in
-    the fetch log wait for a later merge (``_with_pending``). Only the months the new lines
+    the fetch log wait for a later merge (``with_pending_lines``). Only the months the new lines
     touch are rewritten: the state's touched months are re-aggregated with the
     new lines, and the panel is recomputed for each touched region from its
     earliest changed day, so the deltas after a revised day are corrected. The
@@ -134,7 +134,7 @@ def merge_downloads(spark: SparkSession, new_raw_lines: DataFrame, fetches: Data
     no stored state yet this is a full build. Returns None when no usable line
     arrived.
     """
-    new_raw_lines = _with_pending(spark, new_raw_lines, fetches, root)
+    new_raw_lines = with_pending_lines(spark, new_raw_lines, fetches, root)
     lines = feed_src.lines_of_complete_downloads(feed_src.clean_lines(new_raw_lines, cfg), fetches)
     new = revisions.latest_revision(lines)
     if snapshots.latest_version(spark, f"{root}/state") is None:

@@ -35,7 +35,11 @@ def _two_latest(rows: DataFrame) -> DataFrame:
 
 def merge_national_batch(spark: SparkSession, raw_lines: DataFrame, fetches: DataFrame,
                          population_stats: DataFrame, root: str, cfg: PanelConfig = DEFAULT) -> None:
-    """Fold one batch of feed lines into the two-row national state and republish the latest row."""
+    """Fold one batch of feed lines into the two-row national state and republish the latest row.
+
+    Lines whose download is not logged yet wait for a later batch, as in the panel merge.
+    """
+    raw_lines = jobs.with_pending_lines(spark, raw_lines, fetches, root)
     lines = feed_src.lines_of_complete_downloads(feed_src.clean_lines(raw_lines, cfg), fetches)
     national = filters.from_start_date(lines.where(F.col("region") == cfg.national_region), cfg)
     batch_best = _two_latest(revisions.latest_revision(national))
