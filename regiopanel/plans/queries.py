@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiopanel.config import DEFAULT
+from regiopanel.functions import rates
 from regiopanel.operators import aggregates, classify, filters, joins, ordering
 from regiopanel.plans import jobs, panel as panel_plan, reports, requests, store, views
 from regiopanel.session import job_folder
@@ -134,9 +135,9 @@ def active_cases(spark, tables_dir):
 
 def case_fatality_rate(spark, tables_dir):
     """Deaths as a percentage of cases, 0 for missing inputs, +Infinity without cases."""
-    from regiopanel.functions.rates import case_fatality_rate as cfr
     base = _base(spark, tables_dir)
-    return base.select("region", "date", cfr(F.col("total_deaths"), F.col("total_cases")).alias("case_fatality_rate"))
+    cfr = rates.case_fatality_rate(F.col("total_deaths"), F.col("total_cases"))
+    return base.select("region", "date", cfr.alias("case_fatality_rate"))
 
 
 def per_capita_rates(spark, tables_dir):
@@ -149,11 +150,10 @@ def per_capita_rates(spark, tables_dir):
 
 def round_rates(spark, tables_dir):
     """Cases per 100,000 before and after half-even rounding to two decimals."""
-    from regiopanel.functions.rates import round_half_even_2
     rows = join_population(spark, tables_dir).where(
         (F.col("population") > 0) & F.col("total_cases").isNotNull())
     raw = F.col("total_cases").cast("double") / F.col("population").cast("double") * F.lit(100000.0)
-    return rows.select("region", "date", raw.alias("raw")).withColumn("rounded", round_half_even_2(F.col("raw")))
+    return rows.select("region", "date", raw.alias("raw")).withColumn("rounded", rates.round_half_even_2(F.col("raw")))
 
 
 def cast_counts(spark, tables_dir):
