@@ -86,10 +86,12 @@ def day_statistics(values: DataFrame, keys: list[str], classes: int = 7, approx_
                    distributed: bool = False) -> DataFrame:
     """Per group: n_values, quantile breaks, lo and hi of the non-null ``value`` column.
 
-    Exact breaks interpolate linearly between order statistics. By default
-    ``percentile`` merges each group's distinct values in one task after
-    map-side combining; with ``distributed`` the values are ranked across
-    partitions (``quantiles.exact_breaks``), so no group has to fit one task.
+    Exact breaks interpolate linearly between order statistics. By default a
+    group's values are gathered and sorted in one task
+    (``quantiles.breaks_of_sorted``); with ``distributed`` they are ranked
+    across partitions (``quantiles.exact_breaks``), so no group has to fit one
+    task. Both evaluate the same formula in the same order, so they agree to
+    the last bit.
     With ``approx_accuracy`` set, ``percentile_approx`` bounds memory per group
     instead; its rank error is at most n / accuracy.
     """
@@ -101,11 +103,11 @@ def day_statistics(values: DataFrame, keys: list[str], classes: int = 7, approx_
         out = stats.join(brk, keys, "left")
         return out.select(*keys, "n_values", F.when(F.col("n_values") > 0, F.col("breaks")).alias("breaks"),
                           "lo", "hi")
-    probs = class_probabilities(classes)
     if approx_accuracy is None:
-        breaks = F.percentile(F.col("value"), probs)
-    else:
-        breaks = F.percentile_approx(F.col("value"), probs, approx_accuracy)
+        grouped = values.groupBy(*keys).agg(*basic, F.array_sort(F.collect_list("value")).alias("_xs"))
+        return grouped.select(*keys, "n_values", quantiles.breaks_of_sorted(F.col("_xs"), classes).alias("breaks"),
+                              "lo", "hi")
+    breaks = F.percentile_approx(F.col("value"), class_probabilities(classes), approx_accuracy)
     return values.groupBy(*keys).agg(
         basic[0], F.when(n > 0, breaks.cast("array<double>")).alias("breaks"), basic[1], basic[2])
 

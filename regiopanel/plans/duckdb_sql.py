@@ -226,7 +226,6 @@ WHERE region = 'National'
 
 # ---- map statistics and classes -------------------------------------------------------------
 
-_PROBS = "[" + ", ".join(repr(k / 7) for k in range(8)) + "]"
 
 
 def _unpivot(names, source: str = "panel") -> str:
@@ -234,6 +233,21 @@ def _unpivot(names, source: str = "panel") -> str:
         f"SELECT date, region, '{n}' AS indicator, CAST({n} AS DOUBLE) AS value FROM {source}" for n in names)
 
 
+def _breaks(xs: str) -> str:
+    """Eight breaks from a sorted list: x[floor(h)] + frac * (x[floor(h) + 1] - x[floor(h)]), h = (n - 1) * k / 7."""
+    h = f"(((len({xs}) - 1) * k) / CAST(7 AS DOUBLE))"
+    lo = f"CAST(floor({h}) AS BIGINT)"
+    frac = f"({h} - floor({h}))"
+    x_lo = f"{xs}[{lo} + 1]"
+    x_hi = f"{xs}[least({lo} + 2, len({xs}))]"
+    return (f"CASE WHEN len({xs}) > 0 THEN list_transform(range(0, 8), lambda k: "
+            f"CASE WHEN {frac} = 0 THEN {x_lo} ELSE {x_lo} + {frac} * ({x_hi} - {x_lo}) END) END")
+
+
+def _sorted_list(v: str, cond: str = "true") -> str:
+    return f"list_sort(list({v}) FILTER (WHERE {v} IS NOT NULL AND {cond}))"
+
+
 def _fin(v: str) -> str:
     return f"CASE WHEN isfinite({v}) THEN {v} END"
 
@@ -271,8 +285,7 @@ def _day_stats(name: str) -> str:
 vals AS (SELECT p.date, {_fin(f'CAST(p.{name} AS DOUBLE)')} AS v, br.region IS NOT NULL AS mapped
          FROM panel p LEFT JOIN br ON p.region = br.region),
 st AS (SELECT date, CAST(count(v) FILTER (WHERE mapped) AS INTEGER) AS n_values,
-              CASE WHEN count(v) FILTER (WHERE mapped) > 0
-                   THEN quantile_cont(v, {_PROBS}) FILTER (WHERE mapped) END AS breaks,
+              {_breaks(_sorted_list('v', 'mapped'))} AS breaks,
               min(v) FILTER (WHERE mapped) AS lo, max(v) FILTER (WHERE mapped) AS hi
        FROM vals GROUP BY date)"""
 
@@ -296,7 +309,7 @@ MAP_CLASSES_ALL_DATES_SQL = f"""{WITH_PANEL}, {_REGIONS_CTE}, {_LINEAR_DAYS_CTE}
 mapped AS (SELECT p.* FROM panel p JOIN br ON p.region = br.region),
 long AS ({_unpivot(INDICATOR_NAMES, 'mapped')}),
 st AS (SELECT date, indicator,
-              CASE WHEN count({_fin('value')}) > 0 THEN quantile_cont({_fin('value')}, {_PROBS}) END AS breaks,
+              {_breaks(_sorted_list(_fin('value')))} AS breaks,
               min({_fin('value')}) AS lo, max({_fin('value')}) AS hi
        FROM long GROUP BY date, indicator),
 sm AS (SELECT st.*, {_method('st.indicator', 'linday.date IS NOT NULL', 'st.breaks')} AS method
@@ -346,7 +359,7 @@ def _classified_ctes(name: str) -> str:
 snap AS (SELECT br.region, (SELECT e FROM eff) AS effective_date, CAST(d.{name} AS DOUBLE) AS value, d.*
                EXCLUDE (region), br.geometry
          FROM (SELECT * FROM panel WHERE date = (SELECT e FROM eff)) d RIGHT JOIN br ON d.region = br.region),
-st AS (SELECT CASE WHEN count({_fin('value')}) > 0 THEN quantile_cont({_fin('value')}, {_PROBS}) END AS breaks,
+st AS (SELECT {_breaks(_sorted_list(_fin('value')))} AS breaks,
               min({_fin('value')}) AS lo, max({_fin('value')}) AS hi FROM snap),
 sm AS (SELECT st.*, {_method(f"'{name}'", '(SELECT e FROM eff) IN (SELECT date FROM linday)', 'st.breaks')}
               AS method FROM st),
@@ -455,7 +468,7 @@ eff AS (SELECT maps.request_id, maps.i,
         FROM maps LEFT JOIN miss ON miss.date = maps.d AND miss.indicator = maps.i, lc),
 mv AS (SELECT l.* FROM long l JOIN br ON l.region = br.region),
 st AS (SELECT date, indicator,
-              CASE WHEN count({_fin('value')}) > 0 THEN quantile_cont({_fin('value')}, {_PROBS}) END AS breaks,
+              {_breaks(_sorted_list(_fin('value')))} AS breaks,
               min({_fin('value')}) AS lo, max({_fin('value')}) AS hi
        FROM mv GROUP BY date, indicator),
 pairs AS (SELECT DISTINCT e, i FROM eff),
