@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiopanel.llm import line_dedup, minhash, packing, token_files, vectors
+from regiopanel.llm import decontamination, language, line_dedup, minhash, packing, quality, token_files, vectors
 from regiopanel.session import job_folder
 
 
@@ -22,6 +22,18 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def _remainder(divisor: int) -> Column:
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(divisor))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them; the rest are held out."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.coalesce(_remainder(3) == 1, F.lit(False))
+    found = language.identify(docs, language.train(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents to compressed token files and describe what is read back from them."""
     path = job_folder(spark, "token-files")
@@ -48,3 +60,16 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.95 or more, and each one's number of links."""
     return vectors.near_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain benchmark items, with the share of the item found."""
+    return decontamination.leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality score of every document, learned from three quarters of the labelled ones."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    held_out = F.coalesce(_remainder(4) == 2, F.lit(False))
+    found = quality.score(docs, quality.train(docs, labels.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
