@@ -68,10 +68,11 @@ def train(labelled: DataFrame) -> LanguageModel:
     return LanguageModel(names, network)
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` (mean probability, 0 to 1) of every whole text.
+def identify(docs: DataFrame, model: LanguageModel, columns: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``columns`` of the input, ``lang_pred`` and ``score`` (mean probability, 0 to 1) of every whole text.
 
     A text that is null or has no letter is ``und`` with score 0. Repeated rows get equal results.
+    Input columns named like the two new ones can't be among ``columns``.
     """
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,12 +85,15 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 score = pooled[best, np.arange(len(part))] / np.where(total > 0, total, 1)
                 known = part["letters"].to_numpy(zero_copy_only=False) & (total > 0)
                 names = np.where(known, np.array([*model.languages], dtype=object)[best], UNDETERMINED)
+                kept = pa.RecordBatch.from_struct_array(part["kept"])
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(names, pa.string()), pa.array(np.where(known, np.clip(score, 0, 1), 0.0))],
-                    names=["doc_id", "lang_pred", "score"])
+                    [*kept.columns, pa.array(names, pa.string()), pa.array(np.where(known, np.clip(score, 0, 1), 0.0))],
+                    names=[*kept.schema.names, "lang_pred", "score"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text",
-                       F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters"))
+    kept = docs.select(*(F.col(f"`{c}`") for c in columns))
+    untold = kept.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     if model.network is None:
-        return rows.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    return rows.mapInArrow(predict, "doc_id long, lang_pred string, score double")
+        return untold
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("kept"), "text",
+                       F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters"))
+    return rows.mapInArrow(predict, untold.schema)

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiopanel.llm import decontamination, language, line_dedup, minhash, packing, quality, token_files, vectors
+from regiopanel.llm import decontamination, language, line_dedup, minhash, packing, passages, quality, token_files, vectors
 from regiopanel.session import job_folder
 
 
@@ -73,3 +73,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(_remainder(4) == 2, F.lit(False))
     found = quality.score(docs, quality.train(docs, labels.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def unrepeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that occur more than once."""
+    return passages.remove_repeats(_table(spark, tables_dir, "documents"), window=35).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
