@@ -8,6 +8,8 @@ twin that holds the line at an earlier place.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,11 @@ FROM documents d LEFT JOIN kept k USING (doc_id)
 """
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once per row, not anew wherever ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _windows(lines: Column) -> Column:
     """Place and 128-bit hash of each window; windows of blank lines alone are left out."""
     def window(i: Column) -> Column:
@@ -51,7 +58,7 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     """
     key = [F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text")]
     lines = F.split("text", "\n", -1)
-    windows = docs.select(*key, F.explode(_windows(lines)).alias("w")).select("_id", "_text", "w.place", "w.h1", "w.h2")
+    windows = docs.select(*key, F.explode(_once(lines, _windows)).alias("w")).select("_id", "_text", "w.place", "w.h1", "w.h2")
     here = F.struct("_id", "_text", "place")
     firsts = windows.groupBy("h1", "h2").agg(F.min(here).alias("first"), F.max(here).alias("last")).where(
         ~F.col("first").eqNullSafe(F.col("last")))
@@ -62,10 +69,14 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     own = docs.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("_row"), *key)
     joined = own.join(covered.withColumnsRenamed({"_id": "_cid", "_text": "_ctext"}),
                       F.col("_id").eqNullSafe(F.col("_cid")) & (F.col("_text") == F.col("_ctext")), "left")
-    lines = F.split(F.col("_row")["text"], "\n", -1)
     gone = F.flatten(F.transform("_starts", lambda s: F.sequence(s, s + WINDOW - 1)))
-    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda i: F.get(lines, i))
-    text = F.when(F.col("_starts").isNull(), F.col("_row")["text"]).otherwise(F.array_join(kept, "\n"))
+
+    def rest(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+        return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+
+    old = F.col("_row")["text"]
+    text = F.when(F.col("_starts").isNull(), old).otherwise(_once(F.split(old, "\n", -1), rest))
     joined = joined.withColumn("_new", text)
     changed = {"text": F.col("_new"),
                "n_chars": F.coalesce(F.length("_new").cast(dict(docs.dtypes).get("n_chars", "long")),
