@@ -70,7 +70,7 @@ class ByteGru:
             inside = t < lengths
             loss -= float(np.log(p[classes, np.arange(len(classes))] + 1e-12) @ inside)
             p[classes, np.arange(len(classes))] -= 1
-            errors.append(p * inside / count)
+            errors.append(p * (inside / count).astype(p.dtype))
         found = {k: np.zeros_like(v) for k, v in w.items()}
         found["b"] = sum(errors).sum(axis=1, keepdims=True)
         for d in "01":

@@ -22,6 +22,7 @@ from regiopanel.llm.words import slices, utf8
 UNDETERMINED = "und"
 EXCERPTS = 600  # about as many training excerpts per language
 EXCERPT_CHARS = 96
+TRAINING_BYTES = 112  # longer excerpts become two sequences
 HIDDEN = 8
 TRAINING = {"steps": 250, "batch": 96}
 SEGMENT = 256  # bytes read in one go; the state starts anew with each
@@ -60,7 +61,7 @@ def train(labelled: DataFrame) -> LanguageModel:
     names = sorted(set(sample["lang"].to_pylist()))
     if not names:
         return LanguageModel([], None)
-    text, lengths, owner = _sequences(sample["text"], 2 * EXCERPT_CHARS)
+    text, lengths, owner = _sequences(sample["text"], TRAINING_BYTES)
     classes = np.searchsorted(names, sample["lang"].to_pylist())[owner]
     network = ByteGru.new(HIDDEN, len(names))
     if len(lengths):

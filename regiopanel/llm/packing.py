@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regiopanel.llm.storage import stored
-from regiopanel.llm.tokens import WordTokenizer
+from regiopanel.llm.tokens import word_tokenizer
 from regiopanel.llm.words import slices
 
 PIECE_DDL = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary, part int, place long"
@@ -101,7 +101,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, width: int, ke
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part_id, seen = WordTokenizer(tokenizer_path), TaskContext.get().partitionId(), Counter()
+        tokenizer, part_id, seen = word_tokenizer(tokenizer_path), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             for part in slices(batch, "text"):
                 rows = []

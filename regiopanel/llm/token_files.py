@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regiopanel.llm import ans
-from regiopanel.llm.tokens import WordTokenizer
+from regiopanel.llm.tokens import word_tokenizer
 from regiopanel.llm.words import slices
 
 SEGMENT = 1 << 21  # a segment ends with the document that reaches this many ids
@@ -40,7 +40,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, shard, first = WordTokenizer(tokenizer_path), TaskContext.get().partitionId(), 0
+        tokenizer, shard, first = word_tokenizer(tokenizer_path), TaskContext.get().partitionId(), 0
         names, parts, size = [], [], 0
 
         def segment() -> pa.RecordBatch:

@@ -8,30 +8,56 @@ is many times faster than encoding every text anew and gives the same ids.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
 # Characters that Python splits on but the tokenizers' white-space pattern does not.
 _NOT_SPLIT = "\x1c\x1d\x1e\x1f"
+# Marks that may follow a word; an apostrophe can start a word part of its own.
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The process's tokenizer of this file; Spark's Python workers run many tasks with one."""
+    return WordTokenizer(path)
 
 
 class WordTokenizer:
     """Encodes texts to little-endian unsigned 32-bit ids; special tokens are not added."""
 
-    def __init__(self, path: str, most_words: int = 400_000):
+    def __init__(self, path: str, most_words: int = 600_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.most_words = most_words  # remembered at once; bounds the memory of a task
         self.known: dict[str, bytes] = {}
         normalizer = self.tokenizer.normalizer
         self.lowers = normalizer is not None and normalizer.normalize_str("A") == "a"
-        if self.tokenizer.encode("a b", add_special_tokens=False).ids != (
-                self.tokenizer.encode("a", add_special_tokens=False).ids
-                + self.tokenizer.encode(" b", add_special_tokens=False).ids):
+        plain = [self.tokenizer.encode(x, add_special_tokens=False).ids for x in ("a b", "a", " b", "a?!", "?!")]
+        self.parts_marks = plain[3] == plain[1] + plain[4]
+        if plain[0] != plain[1] + plain[2]:
             raise ValueError(f"{path} keeps white space, so its texts can't be encoded word by word")
 
     def _learn(self, words: Iterable[str]) -> None:
-        new = [w for w in words if w not in self.known]
+        """Encode unknown words; a word made of letters and marks is the two, one after the other."""
+        known = self.known
+        new, joined = set(), []
+        for word in words:
+            if word in known:
+                continue
+            letters = word.rstrip(_MARKS)
+            if self.parts_marks and len(letters) < len(word) and letters.isalpha():
+                marks = word[len(letters):]
+                joined.append((word, letters, marks))
+                new.update(x for x in (letters, marks) if x not in known)
+            else:
+                new.add(word)
+        self._encode(list(new))
+        for word, letters, marks in joined:
+            known[word] = known[letters] + known[marks]
+
+    def _encode(self, new: list[str]) -> None:
         for i in range(0, len(new), 20_000):
             part = new[i:i + 20_000]
             encoded = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
