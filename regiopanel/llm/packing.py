@@ -75,13 +75,21 @@ class _Lengths:
 
 
 def plan(counts: dict[int, int], width: int) -> list[tuple[tuple[int, ...], int]]:
-    """Combinations of lengths that share a sequence, and how many sequences each gets."""
+    """Combinations of lengths that share a sequence, and how many sequences each gets.
+
+    Few pieces can leave exact fills with awkward lengths at the end, so a plan that always takes
+    the longest fitting piece is made too, and the one with fewer sequences is returned.
+    """
+    return min((_fill(counts, width, exact) for exact in (True, False)), key=lambda found: sum(n for _, n in found))
+
+
+def _fill(counts: dict[int, int], width: int, exact: bool) -> list[tuple[tuple[int, ...], int]]:
     left, found = _Lengths(counts, width), []
     while (length := left.longest(width)) > 0:
         chosen, gap = [length], width - length
         left.add(length, -1)
         while gap and (nxt := left.longest(gap)) > 0:
-            fill = left.exact(gap) or (nxt,)
+            fill = exact and left.exact(gap) or (nxt,)
             for x in fill:
                 left.add(x, -1)
             chosen += fill

@@ -61,8 +61,9 @@ def _suffix_rows(part: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
     nodes, owner, first = found.ngrams(window)
     if not len(nodes):
         return
-    runs = np.arange(len(found.hashes) - RUN + 1)
-    least = _least_over(span_hashes(found.hashes, runs, runs + RUN), window - RUN + 1)[first]
+    run = min(RUN, window)
+    runs = np.arange(len(found.hashes) - run + 1)
+    least = _least_over(span_hashes(found.hashes, runs, runs + run), window - run + 1)[first]
     place = first - found.offsets[owner]
     again, witness = _repeated(nodes)
     for chosen, group in ((np.flatnonzero(again), None), (np.flatnonzero(witness), least)):

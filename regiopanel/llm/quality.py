@@ -89,7 +89,7 @@ def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
     share = (counts.get(1, 0) + 1) / (counts.get(0, 0) + counts.get(1, 0) + 2)
     flat = QualityModel(None, np.array([np.log(share / (1 - share))] + [0.0] * 9))
     sample = sample.sort_values(["doc_id", "text"]).reset_index(drop=True)
-    building = sample.index % 2 == 0
+    building = sample.groupby("quality").cumcount() % 2 == 0
     parts = [[p for t in sample.text[building & (sample.quality == q)] for p in _parts(t)] for q in (0, 1)]
     if min(map(len, parts)) == 0 or sample.quality[~building].nunique() < 2:
         return flat
