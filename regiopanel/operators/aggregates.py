@@ -67,59 +67,30 @@ def mapped_values(panel: DataFrame, regions: DataFrame, value: Column) -> DataFr
         "value", F.when(F.coalesce(F.col("mapped"), F.lit(False)) & is_finite(F.col("value")), F.col("value")))
 
 
-# Largest number of values one task merges for a day's exact breaks; wider days are ranked
-# across partitions instead.
-EXACT_IN_TASK_LIMIT = 2_000_000
-
-
-def wide_days(regions: DataFrame, limit: int | None = None) -> bool:
-    """Whether a day's mapped values, at most one per boundary region, can exceed ``limit``.
-
-    Counting the boundary dimension is the size check that chooses between
-    merging a day's values in one task and ranking them across partitions.
-    ``limit`` defaults to ``EXACT_IN_TASK_LIMIT``.
-    """
-    return regions.count() > (EXACT_IN_TASK_LIMIT if limit is None else limit)
-
-
-def day_statistics(values: DataFrame, keys: list[str], classes: int = 7, approx_accuracy: int | None = None,
-                   distributed: bool = False) -> DataFrame:
+def day_statistics(values: DataFrame, keys: list[str], classes: int = 7,
+                   approx_accuracy: int | None = None) -> DataFrame:
     """Per group: n_values, quantile breaks, lo and hi of the non-null ``value`` column.
 
-    Exact breaks interpolate linearly between order statistics. By default a
-    group's values are gathered and sorted in one task
-    (``quantiles.breaks_of_sorted``); with ``distributed`` they are ranked
-    across partitions (``quantiles.exact_breaks``), so no group has to fit one
-    task. Both evaluate the same formula in the same order, so they agree to
-    the last bit.
-    With ``approx_accuracy`` set, ``percentile_approx`` bounds memory per group
-    instead; its rank error is at most n / accuracy.
+    Exact breaks interpolate linearly between order statistics and are found by
+    ranking values across partitions (``quantiles.exact_breaks``), so no group
+    has to fit one task. With ``approx_accuracy`` set, ``percentile_approx``
+    bounds memory per group instead; its rank error is at most n / accuracy.
     """
     n = F.count("value")
     basic = [n.cast("int").alias("n_values"), F.min("value").alias("lo"), F.max("value").alias("hi")]
-    if distributed and approx_accuracy is None:
-        stats = values.groupBy(*keys).agg(*basic)
-        brk = quantiles.exact_breaks(values, keys, classes)
-        out = stats.join(brk, keys, "left")
-        return out.select(*keys, "n_values", F.when(F.col("n_values") > 0, F.col("breaks")).alias("breaks"),
-                          "lo", "hi")
     if approx_accuracy is None:
-        grouped = values.groupBy(*keys).agg(*basic, F.array_sort(F.collect_list("value")).alias("_xs"))
-        return grouped.select(*keys, "n_values", quantiles.breaks_of_sorted(F.col("_xs"), classes).alias("breaks"),
-                              "lo", "hi")
+        found = values.groupBy(*keys).agg(*basic).join(quantiles.exact_breaks(values, keys, classes), keys, "left")
+        return found.select(*keys, "n_values", "breaks", "lo", "hi")
     breaks = F.percentile_approx(F.col("value"), class_probabilities(classes), approx_accuracy)
     return values.groupBy(*keys).agg(
         basic[0], F.when(n > 0, breaks.cast("array<double>")).alias("breaks"), basic[1], basic[2])
 
 
 def quantile_breaks(panel: DataFrame, regions: DataFrame, name: str, classes: int = 7,
-                    approx_accuracy: int | None = None, distributed: bool | None = None) -> DataFrame:
+                    approx_accuracy: int | None = None) -> DataFrame:
     """Per panel date: n_values and the classes + 1 breaks of one indicator's mapped values."""
     catalog.check_indicator(name)
-    if distributed is None:
-        distributed = approx_accuracy is None and wide_days(regions)
-    stats = day_statistics(mapped_values(panel, regions, F.col(name)), ["date"], classes, approx_accuracy,
-                           distributed)
+    stats = day_statistics(mapped_values(panel, regions, F.col(name)), ["date"], classes, approx_accuracy)
     return stats.select("date", "n_values", "breaks")
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regiopanel.config import DEFAULT, PanelConfig
-from regiopanel.operators import aggregates
+from regiopanel.operators import aggregates, filters
+from regiopanel.sources import snapshots
 
 
 def order_series(panel: DataFrame) -> DataFrame:
@@ -23,10 +24,11 @@ def number_in_order(df: DataFrame, order: list, name: str = "position") -> DataF
 
     Rows are range-partitioned on the order, numbered within each partition,
     and shifted by the row count of all earlier partitions. Only the table of
-    per-partition counts (one row per partition) is ordered as a whole.
+    per-partition counts (one row per partition) is ordered as a whole. The
+    partitioned rows are stored first, so both sides see the same partitions.
     """
     pid = "_part"
-    ranged = df.repartitionByRange(*order).withColumn(pid, F.spark_partition_id())
+    ranged = snapshots.stage(df.repartitionByRange(*order).withColumn(pid, F.spark_partition_id()), "numbering")
     numbered = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy(pid).orderBy(*order)))
     sizes = numbered.groupBy(pid).agg(F.max("_rn").alias("_n"))
     before = Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
@@ -45,4 +47,4 @@ def region_catalog(panel: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
 def trailing_days(panel: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """Rows of the last panel date and the days before it in the default extract window."""
     last = aggregates.last_date(panel)
-    return panel.where(F.col("date").between(F.date_sub(last, cfg.trailing_days), last))
+    return filters.in_date_range(panel, F.date_sub(last, cfg.trailing_days), last)

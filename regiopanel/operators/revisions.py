@@ -30,8 +30,7 @@ def latest_revision(lines: DataFrame) -> DataFrame:
     winner = F.max(F.struct(
         F.col("fetched_at").alias("_fetched_at"),
         F.col("fetch_id").alias("_fetch_id"),
-        *[F.col(c).alias(f"_k_{c}") for c in TIE_ORDER],
-        *[F.col(c) for c in COUNTS],
+        *TIE_ORDER,
     )).alias("w")
     return (
         lines.where(F.col("date").isNotNull())

@@ -7,12 +7,10 @@ Storage layout under a job root:
 * ``panel``    the sixteen-column panel plus ``month``;
 * ``progress`` one row naming the last merged download.
 
-State and panel are partitioned by month. A full rebuild publishes them as new
-snapshot versions (``sources.snapshots``), so readers keep the previous
-version until the rebuild has committed. A merge rewrites only the months its
-lines touch, by dynamic partition overwrite of the current version: each month
-is swapped in whole when the job commits, and a merge stopped half-way is
-completed by running it again, since merging is idempotent.
+State and panel are stored by month (``sources.months``). A rebuild or merge writes new folders and
+then switches to them in one step, so readers keep the previous version until then. A merge writes
+only the months its lines touch. Stopped half-way, it is completed by running it again: merging is
+idempotent, and lines leave the wait list only after the merge that used them.
 
 The panel is a pure function of the state and the population table, so a
 merge only has to update the state's touched keys and recompute the touched
@@ -28,13 +26,13 @@ from regiopanel.config import DEFAULT, PanelConfig
 from regiopanel.operators import filters, revisions
 from regiopanel.plans import panel as panel_plan
 from regiopanel.sources import feed as feed_src
-from regiopanel.sources import snapshots
+from regiopanel.sources import months, snapshots
 from regiopanel.sources.population import scan_population
 
 STATE_DDL = ("region string, date date, total_deaths bigint, total_cases bigint, total_recovered bigint, "
              "total_tested bigint, new_cases bigint, fetch_id bigint, fetched_at timestamp_ntz")
-# Stored tables are partitioned by month and sorted by date and region within each file.
-BY_MONTH = {"partition_by": ("month",), "sort_by": ("date", "region")}
+# Order of rows within each stored file.
+SORTED = ("date", "region")
 STATE_COLUMNS = ("region", "date", "total_deaths", "total_cases", "total_recovered", "total_tested",
                  "new_cases", "fetch_id", "fetched_at")
 
@@ -49,22 +47,25 @@ def panel_from_state(state: DataFrame, population: DataFrame, cfg: PanelConfig =
 
 
 def read_state(spark: SparkSession, root: str) -> DataFrame:
-    return snapshots.read_latest(spark, f"{root}/state", STATE_DDL + ", month string").drop("month")
+    """The latest cleaned revision per region and date, and its month."""
+    return months.read(spark, f"{root}/state", STATE_DDL + ", month string")
 
 
 def read_panel(spark: SparkSession, root: str) -> DataFrame:
     """The current stored panel (sixteen columns and month)."""
-    return snapshots.read_latest(spark, f"{root}/panel", panel_plan.STORED_PANEL_DDL)
+    return months.read(spark, f"{root}/panel", panel_plan.STORED_PANEL_DDL)
 
 
-def _publish_progress(spark: SparkSession, root: str, merged: DataFrame) -> str:
-    """Record the latest download merged so far (the greatest over this and earlier merges)."""
-    seen = merged.select(F.col("fetch_id").alias("last_fetch_id"), F.col("fetched_at").alias("last_fetched_at"))
+def _publish_progress(spark: SparkSession, root: str, raw_lines: DataFrame, fetches: DataFrame) -> None:
+    """Record the latest complete download merged so far, by time and then id."""
+    seen = feed_src.complete_downloads(fetches).join(raw_lines.select("fetch_id").distinct(), "fetch_id", "left_semi")
+    seen = seen.select(F.struct("fetched_at", "fetch_id").alias("download"))
     if snapshots.latest_version(spark, f"{root}/progress") is not None:
-        seen = seen.unionByName(snapshots.read_latest(spark, f"{root}/progress").select(
-            "last_fetch_id", "last_fetched_at"))
-    row = seen.agg(F.max("last_fetch_id").alias("last_fetch_id"), F.max("last_fetched_at").alias("last_fetched_at"))
-    return snapshots.publish(row.withColumn("merged_at", F.localtimestamp()), f"{root}/progress")
+        seen = seen.unionAll(snapshots.read_latest(spark, f"{root}/progress").select(
+            F.struct("last_fetched_at", "last_fetch_id")))
+    last = seen.agg(F.max("download").alias("last")).select(
+        F.col("last.fetch_id").alias("last_fetch_id"), F.col("last.fetched_at").alias("last_fetched_at"))
+    snapshots.publish(last.withColumn("merged_at", F.localtimestamp()), f"{root}/progress")
 
 
 def build_panel(spark: SparkSession, raw_feed: DataFrame, fetches: DataFrame, population_stats: DataFrame,
@@ -75,7 +76,9 @@ def build_panel(spark: SparkSession, raw_feed: DataFrame, fetches: DataFrame, po
     which cuts the lineage: a lost executor re-reads stored files instead of
     recomputing the feed aggregation.
     """
-    return build_from_state(spark, panel_plan.latest_feed_rows(raw_feed, fetches, cfg), population_stats, root, cfg)
+    path = build_from_state(spark, panel_plan.latest_feed_rows(raw_feed, fetches, cfg), population_stats, root, cfg)
+    _publish_progress(spark, root, raw_feed, fetches)
+    return path
 
 
 def feed_to_panel_job(spark: SparkSession, input_dir: str, output_root: str, cfg: PanelConfig = DEFAULT) -> str:
@@ -94,30 +97,24 @@ def _months(df: DataFrame) -> list[str]:
                   if r.month is not None)
 
 
-def _replace_months(spark: SparkSession, rows: DataFrame, table: str, staging: str) -> None:
-    """Stage ``rows`` (which read the table), then swap their months into the table."""
-    staged = snapshots.publish(rows, staging, **BY_MONTH)
-    snapshots.overwrite_partitions(spark.read.parquet(staged), table, **BY_MONTH)
-    snapshots.remove(spark, staged)
+def with_waiting_lines(spark: SparkSession, raw_lines: DataFrame, root: str) -> DataFrame:
+    """``raw_lines`` and those that earlier merges set aside for want of a log entry."""
+    waiting = f"{root}/pending"
+    if snapshots.latest_version(spark, waiting) is None:
+        return raw_lines
+    return raw_lines.unionByName(snapshots.read_latest(spark, waiting).select(*raw_lines.columns))
 
 
-def with_pending_lines(spark: SparkSession, raw_lines: DataFrame, fetches: DataFrame, root: str) -> DataFrame:
-    """Add lines waiting for their download to appear in the fetch log, and update that wait list.
+def publish_waiting_lines(spark: SparkSession, raw_lines: DataFrame, fetches: DataFrame, root: str) -> None:
+    """Set aside the lines whose download isn't in the fetch log yet, in place of the old wait list.
 
-    A line can land before its download is logged. Such lines are kept under
-    ``pending`` and offered again to every later merge, until their download is
-    known (then merged if complete, skipped if not). Lines of known downloads
-    pass on at once. The wait list is published before the merge runs, so a
-    stopped merge loses none of them.
+    A line can land before its download is logged. It is offered again to every later merge, until
+    its download is known. Call this only once the merge of ``raw_lines`` is published: a line that
+    is merged twice does no harm, one that is in neither place is lost.
     """
-    pending_root = f"{root}/pending"
-    had_pending = snapshots.latest_version(spark, pending_root) is not None
-    if had_pending:
-        raw_lines = raw_lines.unionByName(snapshots.read_latest(spark, pending_root).select(*raw_lines.columns))
-    waiting = raw_lines.join(fetches.select("fetch_id"), "fetch_id", "left_anti").distinct()
-    if had_pending or not waiting.isEmpty():
-        snapshots.publish(waiting, pending_root)
-    return raw_lines
+    waiting = raw_lines.join(fetches.select("fetch_id"), "fetch_id", "left_anti").select(*raw_lines.columns).distinct()
+    if snapshots.latest_version(spark, f"{root}/pending") is not None or not waiting.isEmpty():
+        snapshots.publish(waiting, f"{root}/pending")
 
 
 def merge_downloads(spark: SparkSession, new_raw_lines: DataFrame, fetches: DataFrame,
@@ -125,7 +122,7 @@ def merge_downloads(spark: SparkSession, new_raw_lines: DataFrame, fetches: Data
     """Merge newly arrived feed lines into the stored state and panel; return the panel folder.
 
     Lines of incomplete downloads are skipped; lines of downloads not yet in
-    the fetch log wait for a later merge (``with_pending_lines``). Only the months the new lines
+    the fetch log wait for a later merge. Only the months the new lines
     touch are rewritten: the state's touched months are re-aggregated with the
     new lines, and the panel is recomputed for each touched region from its
     earliest changed day, so the deltas after a revised day are corrected. The
@@ -134,28 +131,34 @@ def merge_downloads(spark: SparkSession, new_raw_lines: DataFrame, fetches: Data
     no stored state yet this is a full build. Returns None when no usable line
     arrived.
     """
-    new_raw_lines = with_pending_lines(spark, new_raw_lines, fetches, root)
-    lines = feed_src.lines_of_complete_downloads(feed_src.clean_lines(new_raw_lines, cfg), fetches)
-    new = revisions.latest_revision(lines)
-    if snapshots.latest_version(spark, f"{root}/state") is None:
-        if new.isEmpty():
-            return None
-        return build_from_state(spark, new, population_stats, root, cfg)
+    raw_lines = with_waiting_lines(spark, new_raw_lines, root)
+    path = _merge(spark, raw_lines, fetches, population_stats, root, cfg)
+    if path is not None:
+        _publish_progress(spark, root, raw_lines, fetches)
+    publish_waiting_lines(spark, raw_lines, fetches, root)
+    return path
+
 
+def _merge(spark: SparkSession, raw_lines: DataFrame, fetches: DataFrame, population_stats: DataFrame, root: str,
+           cfg: PanelConfig) -> str | None:
+    lines = feed_src.lines_of_complete_downloads(feed_src.clean_lines(raw_lines, cfg), fetches)
     staging = f"{root}/_staging"
-    incoming = snapshots.publish(new, f"{staging}/incoming")
+    incoming = snapshots.publish(revisions.latest_revision(lines), f"{staging}/incoming")
     new = spark.read.parquet(incoming)
     if new.isEmpty():
         snapshots.remove(spark, incoming)
         return None
-    state_table = snapshots.latest_version(spark, f"{root}/state")
-    panel_table = snapshots.latest_version(spark, f"{root}/panel")
+    if snapshots.latest_version(spark, f"{root}/panel") is None:
+        # No build has finished: a state left by one that stopped is merged with the new lines.
+        if snapshots.latest_version(spark, f"{root}/state") is not None:
+            new = revisions.latest_revision(read_state(spark, root).drop("month").unionByName(new))
+        return build_from_state(spark, new, population_stats, root, cfg)
 
     # State: re-aggregate the months that received lines.
     state_months = _months(new)
-    old_state = read_state(spark, root).where(F.date_format("date", "yyyy-MM").isin(state_months))
+    old_state = read_state(spark, root).where(F.col("month").isin(state_months)).drop("month")
     merged = revisions.latest_revision(old_state.unionByName(new))
-    _replace_months(spark, _with_state_month(merged.select(*STATE_COLUMNS)), state_table, f"{staging}/state")
+    months.publish(_with_state_month(merged.select(*STATE_COLUMNS)), f"{root}/state", SORTED, state_months)
 
     # Panel: touched regions from their earliest changed day; other rows of those months stay.
     # Each touched region is recomputed from its last panel row before that day, the seed of its
@@ -170,8 +173,7 @@ def merge_downloads(spark: SparkSession, new_raw_lines: DataFrame, fetches: Data
     starts_path = snapshots.publish(starts, f"{staging}/starts")
     starts = spark.read.parquet(starts_path)
     first_month = starts.agg(F.date_format(F.min("start"), "yyyy-MM")).first()[0]
-    state_rows = snapshots.read_latest(spark, f"{root}/state", STATE_DDL + ", month string").where(
-        F.col("month") >= first_month).drop("month")
+    state_rows = read_state(spark, root).where(F.col("month") >= first_month).drop("month")
     region_rows = state_rows.join(starts, state_rows["region"].eqNullSafe(starts["_touched"])).where(
         F.col("date") >= F.col("start")).select(*STATE_COLUMNS)
     fresh = panel_from_state(region_rows, scan_population(population_stats, cfg), cfg)
@@ -184,19 +186,15 @@ def merge_downloads(spark: SparkSession, new_raw_lines: DataFrame, fetches: Data
     old_panel = read_panel(spark, root).where(F.col("month").isin(panel_months))
     kept = old_panel.join(touched, old_panel["region"].eqNullSafe(touched["_touched"]), "left").where(
         F.col("from_date").isNull() | (F.col("date") < F.col("from_date"))).select(*old_panel.columns)
-    _replace_months(spark, kept.unionByName(fresh), panel_table, f"{staging}/panel")
-    _publish_progress(spark, root, new)
-    for path in (fresh_path, starts_path, incoming):
-        snapshots.remove(spark, path)
-    return panel_table
+    path = months.publish(kept.unionByName(fresh), f"{root}/panel", SORTED, panel_months)
+    for staged in (fresh_path, starts_path, incoming):
+        snapshots.remove(spark, staged)
+    return path
 
 
 def build_from_state(spark: SparkSession, state: DataFrame, population_stats: DataFrame, root: str,
                      cfg: PanelConfig = DEFAULT) -> str:
     """Publish ``state`` and the panel derived from it as new snapshots; return the panel folder."""
-    snapshots.publish(_with_state_month(state.select(*STATE_COLUMNS)), f"{root}/state", **BY_MONTH)
-    stored = read_state(spark, root)
-    population = scan_population(population_stats, cfg)
-    path = snapshots.publish(panel_from_state(stored, population, cfg), f"{root}/panel", **BY_MONTH)
-    _publish_progress(spark, root, stored)
-    return path
+    months.publish(_with_state_month(state.select(*STATE_COLUMNS)), f"{root}/state", SORTED)
+    stored = read_state(spark, root).drop("month")
+    return months.publish(panel_from_state(stored, scan_population(population_stats, cfg), cfg), f"{root}/panel", SORTED)

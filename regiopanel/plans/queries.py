@@ -374,13 +374,11 @@ def series_requests_batch(spark, tables_dir):
 
 
 def extract_requests_batch(spark, tables_dir):
-    """Answer the extract requests, write each answer as its own CSV folder, return the answers.
-
-    The answers are deterministic and cheap to recompute, so the returned rows
-    are the computed ones rather than a re-parse of the CSV text.
-    """
+    """Answer the extract requests once, write each answer as its own CSV folder, return the answers."""
+    root = job_folder(spark, "extract_requests")
     answers = requests.extract_requests_batch(_panel(spark, tables_dir), _t(spark, tables_dir).view_requests())
-    requests.write_request_answers(answers, job_folder(spark, "extract_requests"))
+    answers = spark.read.parquet(snapshots.publish(answers, f"{root}/answers"))
+    requests.write_request_answers(answers, f"{root}/files")
     return answers
 
 
@@ -452,6 +450,7 @@ def feed_to_panel_job(spark, tables_dir):
     return jobs.read_panel(spark, root)
 
 
+FILES_PER_BATCH = 16
 MERGE_CUT = "2021-01-01 00:00:00"
 
 
@@ -473,7 +472,7 @@ def panel_stream_upsert(spark, tables_dir):
     """The stored panel after the feed is read as a stream of downloads."""
     t = _t(spark, tables_dir)
     root = job_folder(spark, "panel_stream")
-    lines = upsert.feed_stream(spark, tables_dir, files_per_batch=1, glob="case_feed.parquet")
+    lines = upsert.feed_stream(spark, t.path("case_feed"), files_per_batch=FILES_PER_BATCH)
     return upsert.run_panel_upsert(spark, lines, t.feed_fetches, t.population_stats, root, f"{root}/_checkpoint")
 
 
@@ -481,7 +480,7 @@ def national_latest_stream(spark, tables_dir):
     """The national series' latest panel row, maintained from a stream."""
     t = _t(spark, tables_dir)
     root = job_folder(spark, "national_stream")
-    lines = upsert.feed_stream(spark, tables_dir, files_per_batch=1, glob="case_feed.parquet")
+    lines = upsert.feed_stream(spark, t.path("case_feed"), files_per_batch=FILES_PER_BATCH)
     query = national.start_national_latest(spark, lines, t.feed_fetches, t.population_stats, root,
                                            f"{root}/_checkpoint")
     query.awaitTermination()

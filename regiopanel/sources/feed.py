@@ -31,7 +31,6 @@ def read_feed(spark: SparkSession, path: str, fmt: str = "parquet", multiline: b
                .option("multiLine", multiline).option("inferSchema", False).csv(path))
     else:
         raw = spark.read.parquet(path)
-    raw = spread_small_input(raw)
     present = set(raw.columns)
     cols = []
     for name in RAW_FEED_COLUMNS:
@@ -40,22 +39,6 @@ def read_feed(spark: SparkSession, path: str, fmt: str = "parquet", multiline: b
     return raw.select(*cols)
 
 
-def spread_small_input(df: DataFrame, keys: tuple[str, ...] = ("fetch_id", "date")) -> DataFrame:
-    """Spread a scan that yields fewer splits than the session has cores.
-
-    A feed stored as a few large row groups scans in a few tasks, and every
-    per-line step before the first shuffle would run there. Then the lines are
-    hash-partitioned on the download id and date text: deterministic on retry
-    without the sort a round-robin repartition needs, and spread even for the
-    heavy national series, which arrives in many downloads and days. A feed of
-    many files already has enough splits and is left as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores and all(k in df.columns for k in keys):
-        return df.repartition(cores, *keys)
-    return df
-
-
 def scan_feed_text(raw: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """Turn null tokens into nulls in the region, code, date and counter cells."""
     cols = [cleaning.null_token(F.col(c), cfg).alias(c) if c in cfg.raw_text_columns else F.col(c)

@@ -16,6 +16,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from regiopanel.session import job_folder
+
 PREFIX = "snap-"
 
 
@@ -77,17 +79,9 @@ def publish(df: DataFrame, root: str, partition_by: tuple[str, ...] = (), fmt: s
     return fs.makeQualified(jpath).toString()
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...],
-                         sort_by: tuple[str, ...] = ()) -> None:
-    """Replace, inside the table at ``path``, exactly the partitions present in ``df``.
-
-    Uses Spark's dynamic partition overwrite: other partitions are left as they
-    are, and each replaced partition is swapped in when the job commits.
-    ``df`` must not read the partitions it replaces; stage it first.
-    """
-    out = df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+def stage(df: DataFrame, job: str) -> DataFrame:
+    """Store an intermediate result in the shared folder and read it back."""
+    return df.sparkSession.read.schema(df.schema).parquet(publish(df, job_folder(df.sparkSession, job)))
 
 
 def remove(spark: SparkSession, path: str) -> None:

@@ -33,24 +33,29 @@ def _two_latest(rows: DataFrame) -> DataFrame:
     return rows.orderBy(F.col("date").desc()).limit(2)
 
 
+def _read_state(spark: SparkSession, root: str) -> DataFrame:
+    return snapshots.read_latest(spark, f"{root}/state", jobs.STATE_DDL)
+
+
 def merge_national_batch(spark: SparkSession, raw_lines: DataFrame, fetches: DataFrame,
                          population_stats: DataFrame, root: str, cfg: PanelConfig = DEFAULT) -> None:
     """Fold one batch of feed lines into the two-row national state and republish the latest row.
 
     Lines whose download is not logged yet wait for a later batch, as in the panel merge.
     """
-    raw_lines = jobs.with_pending_lines(spark, raw_lines, fetches, root)
+    raw_lines = jobs.with_waiting_lines(spark, raw_lines, root)
     lines = feed_src.lines_of_complete_downloads(feed_src.clean_lines(raw_lines, cfg), fetches)
     national = filters.from_start_date(lines.where(F.col("region") == cfg.national_region), cfg)
     batch_best = _two_latest(revisions.latest_revision(national))
     if snapshots.latest_version(spark, f"{root}/state") is not None:
-        candidates = batch_best.unionByName(jobs.read_state(spark, root))
+        candidates = batch_best.unionByName(_read_state(spark, root))
         batch_best = _two_latest(revisions.latest_revision(candidates))
     state = batch_best.select(*jobs.STATE_COLUMNS)
-    snapshots.publish(state.withColumn("month", F.date_format("date", "yyyy-MM")), f"{root}/state")
-    stored = jobs.read_state(spark, root)
+    snapshots.publish(state, f"{root}/state")
+    stored = _read_state(spark, root)
     rows = panel_plan.derive_panel(stored, scan_population(population_stats, cfg), cfg)
     snapshots.publish(_two_latest(rows).limit(1), f"{root}/latest")
+    jobs.publish_waiting_lines(spark, raw_lines, fetches, root)
 
 
 def start_national_latest(spark: SparkSession, lines: DataFrame, fetches: Callable[[], DataFrame],

@@ -44,10 +44,11 @@ def test_matches_duckdb_odd(spark, data_dir, name):
 
 @pytest.mark.parametrize("name", ["quantile_breaks", "quantile_class", "classified_snapshot", "map_classes_all_dates",
                                   "snapshot_requests_batch"])
-def test_distributed_breaks_give_the_same_answers(spark, data_dir, name, monkeypatch):
-    from regiopanel.operators import aggregates
-
-    monkeypatch.setattr(aggregates, "EXACT_IN_TASK_LIMIT", 0)
+def test_breaks_do_not_depend_on_exchange_reuse(spark, data_dir, name):
     tables = f"{data_dir}/sf0.001"
-    result = getattr(queries, name)(spark, tables)
-    assert diff(result, duckdb_over(tables), getattr(duckdb_sql, f"{name.upper()}_SQL")) is None
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        result = getattr(queries, name)(spark, tables)
+        assert diff(result, duckdb_over(tables), getattr(duckdb_sql, f"{name.upper()}_SQL")) is None
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

@@ -123,6 +123,13 @@ def test_a_larger_value_never_gets_a_lower_class(spark, values):
     assert ordered == sorted(ordered) and all(0 <= p <= 1 for p in ordered)
 
 
+def _defined_breaks(values):
+    """The eight breaks by their definition, on a plain sorted list."""
+    xs = sorted(v for v in values if v is not None and math.isfinite(v))
+    places = [(len(xs) - 1) * k / 7 for k in range(8)]
+    return [xs[math.floor(h)] + (h % 1) * (xs[math.ceil(h)] - xs[math.floor(h)]) for h in places] if xs else None
+
+
 def _close(a, b):
     if a is None or b is None:
         return a is None and b is None
@@ -135,19 +142,22 @@ def _close(a, b):
     [0, 0, 0, 0, 0, 0, 1, 2, 3, 5, 8, 50, 100],
     [5, 5, 5], [7], [None, math.inf],
 ])
-def test_distributed_breaks_equal_in_task_breaks(spark, values):
+def test_breaks_follow_their_definition(spark, values):
     panel, regions = _day(spark, values)
-    a = aggregates.quantile_breaks(panel, regions, "cases_per_100000", distributed=False).first()
-    b = aggregates.quantile_breaks(panel, regions, "cases_per_100000", distributed=True).first()
-    assert a.n_values == b.n_values and _close(a.breaks, b.breaks)
+    found = aggregates.quantile_breaks(panel, regions, "cases_per_100000").first()
+    assert _close(found.breaks, _defined_breaks(values))
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.tuples(st.integers(0, 4), st.floats(-1e6, 1e6, allow_nan=False)), min_size=1, max_size=300),
-       st.integers(1, 7))
-def test_distributed_breaks_over_many_days_and_partitions(spark, pairs, parts):
+       st.integers(1, 7), st.booleans())
+def test_breaks_over_many_days_and_partitions(spark, pairs, parts, reuse):
     rows = [(f"r{i:03d}", DAY + dt.timedelta(days=d), v) for i, (d, v) in enumerate(pairs)]
     values = spark.createDataFrame(rows, "region string, date date, value double").repartition(parts)
-    a = {r.date: r.breaks for r in aggregates.day_statistics(values, ["date"], 7).collect()}
-    b = {r.date: r.breaks for r in aggregates.day_statistics(values, ["date"], 7, distributed=True).collect()}
-    assert a.keys() == b.keys() and all(_close(a[k], b[k]) for k in a)
+    spark.conf.set("spark.sql.exchange.reuse", str(reuse).lower())
+    try:
+        found = {r.date: r.breaks for r in aggregates.day_statistics(values, ["date"], 7).collect()}
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    days = {d for _, d, _ in rows}
+    assert found.keys() == days and all(_close(found[d], _defined_breaks([v for _, x, v in rows if x == d])) for d in days)

@@ -113,3 +113,44 @@ def test_lines_wait_until_their_download_is_logged(spark, tables, full_panel, tm
     jobs.merge_downloads(spark, empty, fetches, stats, root)
     assert spark_rows(jobs.read_panel(spark, root)) == full_panel
     assert snapshots.read_latest(spark, f"{root}/pending").count() == 0
+
+
+@pytest.mark.parametrize("writes", range(8))
+def test_a_stopped_merge_is_completed_by_the_next(spark, tables, full_panel, tmp_path, monkeypatch, writes):
+    """Stop a merge after each of its writes; readers keep a whole panel and a rerun loses no line."""
+    root = str(tmp_path / "stopped")
+    fetches, feed, stats = tables.feed_fetches(), tables.case_feed(), tables.population_stats()
+    cut = F.lit("2020-09-15 12:00:00").cast("timestamp_ntz")
+    early = fetches.where(F.col("fetched_at") <= cut)
+    # The later half waits, since its downloads aren't logged yet.
+    jobs.merge_downloads(spark, feed, early, stats, root)
+    before, done, publish = spark_rows(jobs.read_panel(spark, root)), [], snapshots.publish
+
+    def stopping(*args, **kwargs):
+        if len(done) == writes:
+            raise InterruptedError
+        done.append(1)
+        return publish(*args, **kwargs)
+
+    monkeypatch.setattr(snapshots, "publish", stopping)
+    try:
+        jobs.merge_downloads(spark, feed.limit(0), fetches, stats, root)
+    except InterruptedError:
+        assert spark_rows(jobs.read_panel(spark, root)) in (before, full_panel)
+    monkeypatch.setattr(snapshots, "publish", publish)
+    jobs.merge_downloads(spark, feed.limit(0), fetches, stats, root)
+    assert spark_rows(jobs.read_panel(spark, root)) == full_panel
+    used = fetches.where("status = 'complete'").join(feed.select("fetch_id").distinct(), "fetch_id", "left_semi")
+    last = max((r.fetched_at, r.fetch_id) for r in used.collect())
+    progress = snapshots.read_latest(spark, f"{root}/progress").first()
+    assert (progress.last_fetched_at, progress.last_fetch_id) == last
+
+
+def test_streams_read_a_feed_of_part_files(spark, tables, full_panel, tmp_path):
+    from regiopanel.plans import queries
+
+    for name in ("feed_fetches", "population_stats"):
+        spark.read.parquet(tables.path(name)).write.parquet(str(tmp_path / f"{name}.parquet"))
+    tables.case_feed().repartition(20).write.parquet(str(tmp_path / "case_feed.parquet"))
+    assert spark_rows(queries.panel_stream_upsert(spark, str(tmp_path))) == full_panel
+    assert queries.national_latest_stream(spark, str(tmp_path)).count() == 1

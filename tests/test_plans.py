@@ -34,9 +34,7 @@ def test_panel_plan_shuffles_twice_with_one_window_and_no_python(spark, data_dir
     assert feed_side.count("Scan parquet") >= 1
     exec_plan = _plan(df)
     population = exec_plan.count("hashpartitioning(GEO")
-    spread = exec_plan.count("hashpartitioning(fetch_id")  # only for inputs with fewer splits than cores
-    assert spread <= 1
-    assert exec_plan.count("Exchange hashpartitioning") == 2 + population + spread
+    assert exec_plan.count("Exchange hashpartitioning") == 2 + population
 
 
 def test_filters_and_pruning_reach_the_feed_scan(spark, data_dir):
@@ -47,7 +45,7 @@ def test_filters_and_pruning_reach_the_feed_scan(spark, data_dir):
 
 
 def test_stored_panel_date_filter_prunes_month_partitions(spark, data_dir, tmp_path):
-    from regiopanel.operators import filters
+    from regiopanel.operators import filters, ordering
 
     root = str(tmp_path / "panel")
     jobs.feed_to_panel_job(spark, f"{data_dir}/sf0.001", root)
@@ -55,6 +53,7 @@ def test_stored_panel_date_filter_prunes_month_partitions(spark, data_dir, tmp_p
     day = stored.agg({"date": "max"}).first()[0]
     plan = _plan(filters.on_date(stored, day))
     assert "PartitionFilters: [isnotnull(month" in plan and day.strftime("%Y-%m") in plan
+    assert "PartitionFilters: [isnotnull(month" in _plan(ordering.trailing_days(stored))
 
 
 def _series(spark, values, shuffle_seed=None, parts=1):
