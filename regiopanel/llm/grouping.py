@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from regiopanel.llm.storage import stored
 
+_FILTER_BITS = 25
+
 
 def shared_bucket_links(buckets: DataFrame) -> DataFrame:
     """``a``, ``b``: each item of a bucket with the bucket's least item; input ``bucket``, ``item``."""
@@ -47,6 +49,22 @@ def connected_components(links: DataFrame) -> DataFrame:
         links.select("v", "v").distinct())
 
 
+def likely_in(rows: DataFrame, items: DataFrame) -> DataFrame:
+    """All rows whose ``item`` is among ``items``, and few others.
+
+    Each item sets one bit, chosen by its hash, in a bitmap of 4 MB whatever the input's size. The
+    bitmap is broadcast, so wide rows are dropped where they are read and not shuffled for a join.
+    With far more than 2**25 items it drops few rows; the join after it stays right.
+    """
+    place = F.shiftrightunsigned(F.xxhash64("item"), 64 - _FILTER_BITS)
+    piece, bit = F.shiftright(place, 15), place.bitwiseAND(0x7FFF)  # a piece of the bitmap has 2**15 bits
+    pieces = items.select(piece.alias("_piece"), bit.alias("_bit")).groupBy("_piece").agg(
+        F.bitmap_construct_agg("_bit").alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    there = F.floor(byte / F.pow(F.lit(2), bit.bitwiseAND(7))).cast("int").bitwiseAND(1) == 1
+    return rows.join(F.broadcast(pieces), piece == F.col("_piece")).where(there).select(*rows.columns)
+
+
 def cells(members: DataFrame, weight: str, most: int) -> DataFrame:
     """Spread each neighbourhood's members over cells whose weights add up to about ``2 * most``.
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regiopanel.llm.grouping import cell_roots, cells, connected_components, shared_bucket_links
+from regiopanel.llm.grouping import cell_roots, cells, connected_components, likely_in, shared_bucket_links
 from regiopanel.llm.storage import stored
 from regiopanel.llm.words import scramble, slices, span_hashes, words_of
 
@@ -158,9 +158,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         F.min("doc_id").alias("item"), F.first("bands").alias("bands")).where("item IS NOT NULL")
     classes = stored(classes, "minhash-classes")
     buckets = classes.select("item", F.explode("bands").alias("bucket"))
-    # Stored, so that Spark knows its size and can leave the texts where they are while it is small.
     near = stored(connected_components(shared_bucket_links(buckets)), "minhash-near")
-    texts = docs.select(F.col("doc_id").cast("long").alias("item"), "text").join(near, "item")
+    texts = likely_in(docs.select(F.col("doc_id").cast("long").alias("item"), "text"), near).join(near, "item")
     compared = cells(_with_sets(texts, words), "weight", CELL_WEIGHT).groupBy("component", "row", "column").applyInArrow(
         _confirm(percent), "a long, b long")
     groups = connected_components(compared)

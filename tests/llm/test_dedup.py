@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from regiopanel.llm import line_dedup, minhash, passages, vectors
+from regiopanel.llm.grouping import likely_in
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -79,6 +80,13 @@ def test_blocks_of_a_large_group_lose_no_link(documents, monkeypatch):
     assert sorted(minhash.near_duplicates(documents).collect()) == whole
 
 
+def test_bitmap_keeps_every_wanted_row_and_few_others(spark):
+    rows = spark.range(-30_000, 30_000).toDF("item")
+    kept = {r["item"] for r in likely_in(rows, rows.where("item % 30 = 0")).collect()}
+    assert kept >= set(range(-30_000, 30_000, 30)) and len(kept) < 2_200
+    assert likely_in(rows, rows.limit(0)).isEmpty()
+
+
 def test_signatures_estimate_similarity():
     rng = np.random.default_rng(1)
     pool = rng.integers(0, 2**63, 3000).astype(np.uint64)
