@@ -7,7 +7,6 @@ is many times faster than encoding every text anew and gives the same ids.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -19,6 +18,15 @@ _NOT_SPLIT = "\x1c\x1d\x1e\x1f"
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
+def _is_latin(text: str) -> bool:
+    """Whether all characters are below 256, where every lower-case rule is one to one."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 @lru_cache(maxsize=1)
 def word_tokenizer(path: str) -> WordTokenizer:
     """The process's tokenizer of this file; Spark's Python workers run many tasks with one."""
@@ -35,39 +43,59 @@ class WordTokenizer:
         normalizer = self.tokenizer.normalizer
         self.lowers = normalizer is not None and normalizer.normalize_str("A") == "a"
         plain = [self.tokenizer.encode(x, add_special_tokens=False).ids for x in ("a b", "a", " b", "a?!", "?!")]
+        suffix, vocabulary = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        if suffix:
+            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.parts_marks = plain[3] == plain[1] + plain[4]
         if plain[0] != plain[1] + plain[2]:
             raise ValueError(f"{path} keeps white space, so its texts can't be encoded word by word")
 
-    def _learn(self, words: Iterable[str]) -> None:
+    def _learn(self, words: set[str]) -> None:
         """Encode unknown words; a word made of letters and marks is the two, one after the other."""
         known = self.known
-        new, joined = set(), []
-        for word in words:
-            if word in known:
-                continue
-            letters = word.rstrip(_MARKS)
-            if self.parts_marks and len(letters) < len(word) and letters.isalpha():
-                marks = word[len(letters):]
-                joined.append((word, letters, marks))
-                new.update(x for x in (letters, marks) if x not in known)
+        letters, others, joined, marked = set(), set(), [], []
+        for word in words - known.keys():
+            start = word.rstrip(_MARKS)
+            if not start.isalpha():
+                others.add(word)
+            elif len(start) == len(word):
+                letters.add(word)
+            elif self.parts_marks:
+                joined.append(word)
+                marked.append(start)
             else:
-                new.add(word)
-        self._encode(list(new))
-        for word, letters, marks in joined:
-            known[word] = known[letters] + known[marks]
+                others.add(word)
+        letters.update(marked)
+        others.update({word[len(start):] for word, start in zip(joined, marked, strict=True)})
+        self._encode(list(letters - known.keys()), letters=True)
+        self._encode(list(others - known.keys()), letters=False)
+        for word, start in zip(joined, marked, strict=True):
+            known[word] = known[start] + known[word[len(start):]]
 
-    def _encode(self, new: list[str]) -> None:
+    def _encode(self, new: list[str], letters: bool) -> None:
         for i in range(0, len(new), 20_000):
             part = new[i:i + 20_000]
-            encoded = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoded.ids, dtype="<u4")
-            ends = np.searchsorted(np.array(encoded.word_ids, dtype=np.int64), np.arange(len(part)), side="right")
+            ids, ends = self._letters(part) if letters else (None, ())
+            if len(ends) != len(part):
+                encoded = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+                ids = np.array(encoded.ids, dtype="<u4")
+                ends = np.searchsorted(np.array(encoded.word_ids, dtype=np.int64), np.arange(len(part)), side="right")
             data, start = ids.tobytes(), 0
             for word, end in zip(part, (4 * ends).tolist(), strict=True):
                 self.known[word] = data[start:end]
                 start = end
 
+    def _letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words of letters, and where ids that end a word stand.
+
+        Encoding them as one text without tracking places takes half the time. Each word has at least
+        one such id, so with as many as there are words, each ends one.
+        """
+        encoded = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0]
+        ids = np.array(encoded.ids, dtype="<u4")
+        return ids, np.flatnonzero(self.ends_word[ids]) + 1
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; null is empty."""
         split: list[list[str] | None] = []
@@ -76,7 +104,7 @@ class WordTokenizer:
             if any(c in text for c in _NOT_SPLIT):
                 split.append(None)
                 continue
-            if self.lowers and text.isascii() and "<|" not in text:
+            if self.lowers and _is_latin(text) and "<|" not in text:
                 text = text.lower()  # as the tokenizer would; leaves fewer words to learn
             split.append(text.split())
         if len(self.known) > self.most_words:
