@@ -8,31 +8,67 @@ compares in full. A cell reports one link per item, so a group of n copies gives
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regiopanel.llm.storage import stored
 
 _FILTER_BITS = 25
+_CONTRACTED = 1_000_000  # links a task holds at once
 
 
 def shared_bucket_links(buckets: DataFrame) -> DataFrame:
     """``a``, ``b``: each item of a bucket with the bucket's least item; input ``bucket``, ``item``."""
     least = buckets.groupBy("bucket").agg(F.min("item").alias("b"), F.max("item").alias("_last")).where("b < _last")
-    return buckets.join(least, "bucket").where("item > b").select(F.col("item").alias("a"), "b").distinct()
+    return buckets.join(least, "bucket").where("item > b").select(F.col("item").alias("a"), "b")
+
+
+def contract(u: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same components with fewest links: every item but the least of each, and that least item."""
+    items, ends = np.unique(np.concatenate([u, v]), return_inverse=True)
+    a, b = ends[:len(u)], ends[len(u):]
+    least = np.arange(len(items))
+    while len(a):
+        lower = np.minimum(least[a], least[b])
+        np.minimum.at(least, least[a], lower)
+        np.minimum.at(least, least[b], lower)
+        while (least[least] != least).any():
+            least = least[least]
+        open_ = least[a] != least[b]
+        a, b = a[open_], b[open_]
+    hung = least != np.arange(len(items))
+    return items[hung], items[least[hung]]
+
+
+def _contracted(links: DataFrame) -> DataFrame:
+    """``links`` contracted within each task, which also takes out most repeats before a shuffle."""
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        u = v = np.zeros(0, dtype=np.int64)
+        for batch in batches:
+            u, v = np.concatenate([u, batch["u"].to_numpy()]), np.concatenate([v, batch["v"].to_numpy()])
+            if len(u) >= _CONTRACTED:
+                u, v = contract(u, v)
+                if len(u) >= _CONTRACTED // 2:
+                    yield pa.RecordBatch.from_arrays([pa.array(u), pa.array(v)], names=["u", "v"])
+                    u = v = np.zeros(0, dtype=np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in contract(u, v)], names=["u", "v"])
+    return links.select("u", "v").mapInArrow(build, "u long, v long")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``item`` and ``component`` (its least item) for every item in the links ``a``, ``b``.
 
     Each round hangs larger neighbours, then smaller ones, below the least neighbour, until every
-    component is a star around its least item. The rounds grow with the logarithm of a component's
-    size, and every round is stored, so a lost executor never costs more than one. No links give
-    no rows.
+    component is a star around its least item. Links that meet in a task are contracted there, which
+    spares rounds. The rounds grow with the logarithm of a component's size, and every round is
+    stored, so a lost executor never costs more than one. No links give no rows.
     """
     ends = [F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")]
-    links = stored(links.select(*ends).where("u > v").distinct(), "components")
+    links = stored(_contracted(links.select(*ends).where("u > v")).distinct(), "components")
     while True:
         roles = links.select(F.col("u").alias("n"), F.lit(1).alias("below"), F.lit(0).alias("above")).unionAll(
             links.select("v", F.lit(0), F.lit(1)))
@@ -41,7 +77,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
         both = links.unionAll(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = _contracted(both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")))
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         links = stored(small.unionAll(least.select("u", F.col("m").alias("v"))).distinct(), "components")

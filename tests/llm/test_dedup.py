@@ -8,8 +8,8 @@ import duckdb
 import numpy as np
 import pytest
 
-from regiopanel.llm import line_dedup, minhash, passages, vectors
-from regiopanel.llm.grouping import likely_in
+from regiopanel.llm import grouping, line_dedup, minhash, passages, vectors
+from regiopanel.llm.grouping import connected_components, likely_in
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -80,6 +80,19 @@ def test_blocks_of_a_large_group_lose_no_link(documents, monkeypatch):
     assert sorted(minhash.near_duplicates(documents).collect()) == whole
 
 
+@pytest.mark.parametrize("held", [1_000_000, 8])
+def test_components_of_chains_stars_and_loops(spark, monkeypatch, held):
+    monkeypatch.setattr(grouping, "_CONTRACTED", held)
+    rng = np.random.default_rng(9)
+    chain = rng.permutation(60) - 20
+    links = [*zip(chain, chain[1:], strict=False), *((100, i) for i in range(101, 140)), (200, 201), (201, 200), (300, 300)]
+    links = [(int(a), int(b)) for a, b in links]
+    found = connected_components(spark.createDataFrame(links * 2, "a long, b long").repartition(7)).collect()
+    linked = {x for a, b in links if a != b for x in (a, b)}
+    assert len(found) == len(linked) and dict(found) == _components(linked, [x for x in links if x[0] != x[1]])
+    assert connected_components(spark.createDataFrame([], "a long, b long")).isEmpty()
+
+
 def test_bitmap_keeps_every_wanted_row_and_few_others(spark):
     rows = spark.range(-30_000, 30_000).toDF("item")
     kept = {r["item"] for r in likely_in(rows, rows.where("item % 30 = 0")).collect()}
