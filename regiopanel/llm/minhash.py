@@ -27,6 +27,7 @@ from regiopanel.llm.words import scramble, slices, span_hashes, words_of
 BANDS, ROWS = 50, 7
 PLACES = 353  # prime, so that any step width visits all places; the bands use the first 350
 CELL_WEIGHT = 250_000  # shingles of a block
+SLICE_BYTES = 1 << 20  # of text described at once; a worker then needs some 100 MB beside its batch
 _EMPTY = np.uint64(2**64 - 1)
 
 
@@ -84,7 +85,7 @@ def _describe(docs: DataFrame, words: int) -> DataFrame:
     """Per document: number of shingles, a 128-bit key of the set, and its band keys."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 elements, offsets = shingle_sets(part["text"], words)
                 sums = [np.concatenate([[np.uint64(0)], np.cumsum(x, dtype=np.uint64)]) for x in (
                     scramble(elements + np.uint64(1)), scramble(elements + np.uint64(2)))]
@@ -101,7 +102,7 @@ def _describe(docs: DataFrame, words: int) -> DataFrame:
 def _with_sets(docs: DataFrame, words: int) -> DataFrame:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 elements, offsets = shingle_sets(part["text"], words)
                 data = pa.py_buffer(elements.tobytes())
                 sets = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(
