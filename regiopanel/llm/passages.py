@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from regiopanel.llm.words import scramble, slices, span_hashes, words_of
 
 RUN = 8  # words of the run that names a group
+SLICE_BYTES = 4 << 20  # of text whose own repeats are settled before the shuffle
 _SUFFIXES = pa.schema([("prefix", pa.int64()), ("doc_id", pa.int64()), ("text_key", pa.int64()), ("first", pa.int32()),
                        ("last", pa.int32()), ("nodes", pa.list_(pa.int64()))])
 _SPANS = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("first", pa.int32()), ("last", pa.int32())])
@@ -138,7 +139,7 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 yield from _suffix_rows(part, window)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -103,7 +103,7 @@ def words_of(texts: pa.Array | pa.ChunkedArray, lower_ascii: bool = False) -> Wo
     return Words(hashes, np.searchsorted(starts, offsets), starts, ends, data)
 
 
-def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4 << 20):
+def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 1 << 20):
     """Cut a record batch into runs of rows whose texts hold about ``most_bytes`` together.
 
     Keeps the NumPy working set bounded whatever the text lengths; a longer text stands alone.
