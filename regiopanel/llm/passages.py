@@ -7,6 +7,11 @@ are kept, named by the hash of the words that lead to them. The run is the one w
 within the suffix's first ``window`` words, so equal passages always fall into the same group, and
 neighbouring suffixes mostly share a group and travel as one row.
 
+A line that stands in very many texts would gather all suffixes around it in one group. Runs that
+occur often are therefore found first, in a sample of places, and name no group: a suffix that has
+other runs too goes by those, and one that has none by all its ``window`` words. The sample only
+decides how suffixes are dealt out; all of them are compared.
+
 Each task first settles the repeats among its own texts and sends one witness of each passage, so
 a passage found in a third of all texts is a few rows per task.
 """
@@ -17,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +30,9 @@ from regiopanel.llm.words import scramble, slices, span_hashes, words_of
 
 RUN = 8  # words of the run that names a group
 SLICE_BYTES = 4 << 20  # of text whose own repeats are settled before the shuffle
+SAMPLED = 250  # one place in so many is looked at to find frequent runs
+FREQUENT = 40  # sampled places of a run that names no group: it stands in about 10,000 places
+_NO_GROUP = np.uint64(2**64 - 1)
 _SUFFIXES = pa.schema([("prefix", pa.int64()), ("doc_id", pa.int64()), ("text_key", pa.int64()), ("first", pa.int32()),
                        ("last", pa.int32()), ("nodes", pa.list_(pa.int64()))])
 _SPANS = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("first", pa.int32()), ("last", pa.int32())])
@@ -56,7 +65,25 @@ def _repeated(nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return again, first
 
 
-def _suffix_rows(part: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
+def frequent_runs(texts: DataFrame, window: int) -> np.ndarray:
+    """Hashes of the runs that stand in too many places of ``text`` to name a group.
+
+    There is at most one for every ``SAMPLED * FREQUENT`` words or so, and usually next to none.
+    """
+    share, run = 1 / SAMPLED, min(RUN, window)
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        draw = np.random.default_rng(TaskContext.get().partitionId())
+        for batch in batches:
+            for part in slices(batch, "text", SLICE_BYTES):
+                runs = words_of(part["text"]).ngrams(run)[0]
+                yield pa.RecordBatch.from_arrays([pa.array(runs[draw.random(len(runs)) < share].view(np.int64))], names=["run"])
+
+    often = texts.select("text").mapInArrow(sample, "run long").groupBy("run").count().where(F.col("count") >= FREQUENT)
+    return often.select("run").toArrow()["run"].to_numpy().view(np.uint64)
+
+
+def _suffix_rows(part: pa.RecordBatch, window: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Spans settled within the batch, and the suffixes that others need to be compared with."""
     found = words_of(part["text"])
     nodes, owner, first = found.ngrams(window)
@@ -64,7 +91,10 @@ def _suffix_rows(part: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
         return
     run = min(RUN, window)
     runs = np.arange(len(found.hashes) - run + 1)
-    least = _least_over(span_hashes(found.hashes, runs, runs + run), window - run + 1)[first]
+    names = span_hashes(found.hashes, runs, runs + run)
+    names[np.isin(names, frequent)] = _NO_GROUP
+    least = _least_over(names, window - run + 1)[first]
+    least = np.where(least == _NO_GROUP, nodes, least)
     place = first - found.offsets[owner]
     again, witness = _repeated(nodes)
     for chosen, group in ((np.flatnonzero(again), None), (np.flatnonzero(witness), least)):
@@ -127,6 +157,18 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _spans_of_groups(pa.Table.from_batches(waiting))
 
 
+def suffix_groups(keyed: DataFrame, window: int) -> DataFrame:
+    """Rows of suffixes of ``text``, to be compared with those of equal ``prefix``."""
+    frequent = frequent_runs(keyed, window)
+
+    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", SLICE_BYTES):
+                yield from _suffix_rows(part, window, frequent)
+
+    return keyed.mapInArrow(suffixes, "prefix long, doc_id long, text_key long, first int, last int, nodes array<long>")
+
+
 def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     """Drop every word covered by a run of ``window`` words that also starts anywhere else.
 
@@ -137,11 +179,6 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     """
     keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
 
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text", SLICE_BYTES):
-                yield from _suffix_rows(part, window)
-
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
@@ -160,8 +197,7 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
                     [part["doc_id"], *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.string()), strict=True))],
                     names=["doc_id", "n_words", "n_removed", "text"])
 
-    groups = keyed.mapInArrow(suffixes, "prefix long, doc_id long, text_key long, first int, last int, nodes array<long>")
-    spans = groups.repartition("prefix").sortWithinPartitions("prefix").mapInArrow(
+    spans = suffix_groups(keyed, window).repartition("prefix").sortWithinPartitions("prefix").mapInArrow(
         _compare, "doc_id long, text_key long, first int, last int")
     spans = spans.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
         F.collect_set(F.struct("first", "last")).alias("spans"))

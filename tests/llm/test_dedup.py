@@ -7,6 +7,7 @@ import re
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from regiopanel.llm import grouping, line_dedup, minhash, passages, vectors
 from regiopanel.llm.grouping import connected_components, likely_in
@@ -132,6 +133,29 @@ def test_groups_cut_by_batches_are_whole(spark, documents):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def test_a_line_of_most_texts_gathers_no_large_group(spark, monkeypatch):
+    monkeypatch.setattr(passages, "SAMPLED", 1)
+    rng = np.random.default_rng(6)
+    line = [f"common{i}" for i in range(20)]
+    own = [[f"w{x}" for x in rng.integers(0, 10**9, 80)] for _ in range(400)]
+    own[7][:30] = own[3][:30]  # with the line, a repeated passage of 50 words
+    texts = [" ".join([*w[:30], *line, *w[30:]]) for w in own]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").repartition(3)
+    keyed = docs.selectExpr("doc_id", "xxhash64(text) AS text_key", "text")
+    sizes = passages.suffix_groups(keyed, 35).groupBy("prefix").agg(F.count("nodes").alias("n"))
+    assert max(r["n"] for r in sizes.collect()) < 10
+    removed = {r["doc_id"]: r["n_removed"] for r in passages.remove_repeats(docs, 35).collect()}
+    assert removed == {i: 50 if i in (3, 7) else 0 for i in range(400)}
+
+
+def test_passages_without_a_rare_run_are_found_too(documents, monkeypatch):
+    expected = sorted(passages.remove_repeats(documents, 12).collect())
+    monkeypatch.setattr(passages, "SAMPLED", 1)
+    for frequent in (1, 3):
+        monkeypatch.setattr(passages, "FREQUENT", frequent)
+        assert sorted(passages.remove_repeats(documents, 12).collect()) == expected
+
+
 def test_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((12, 24))
