@@ -15,9 +15,14 @@ from regiopanel.llm.storage import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: those without a letter."""
-    columns = tuple(docs.columns)
-    found = language.identify(docs, language.train(docs), columns)
+    """Drop documents in which no language can be told: those without a letter.
+
+    Without any labelled document there is no model, and all texts with a letter stay.
+    """
+    columns, model = tuple(docs.columns), language.train(docs)
+    if model.network is None:
+        return docs.where(language.has_letter("text"))
+    found = language.identify(docs, model, columns)
     return found.where(F.col("lang_pred") != language.UNDETERMINED).select(*columns)
 
 

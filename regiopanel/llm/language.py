@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiopanel.llm.gru import ByteGru
@@ -69,6 +69,11 @@ def train(labelled: DataFrame) -> LanguageModel:
     return LanguageModel(names, network)
 
 
+def has_letter(text: str) -> Column:
+    """Whether the column ``text`` holds a letter of any script; null holds none."""
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(docs: DataFrame, model: LanguageModel, columns: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``columns`` of the input, ``lang_pred`` and ``score`` (mean probability, 0 to 1) of every whole text.
 
@@ -96,5 +101,5 @@ def identify(docs: DataFrame, model: LanguageModel, columns: tuple[str, ...] = (
     if model.network is None:
         return untold
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("kept"), "text",
-                       F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters"))
+                       has_letter("text").alias("letters"))
     return rows.mapInArrow(predict, untold.schema)
