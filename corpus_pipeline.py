@@ -45,8 +45,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of what is left in training sequences of 2048."""
-    return packing.pack(docs, word_tokenizer(), end_id=0)
+    """Place the tokens of what is left in training sequences of 2048, and return them with their places."""
+    return packing.pack(docs, word_tokenizer(), end_id=0, keep_ids=True)
 
 
 STAGES = [

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import zlib
+
 import corpus_pipeline
+from regiopanel.llm.queries import word_tokenizer
+from regiopanel.llm.tokens import WordTokenizer
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -12,3 +16,11 @@ def test_unlabelled_documents_with_letters_stay(spark):
     docs = spark.createDataFrame([(i, t, None, "made", len(t or "")) for i, t in enumerate(texts)], DOCUMENT)
     kept = corpus_pipeline.known_language(spark, docs, "")
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [0, 1]
+
+
+def test_packed_sequences_hold_their_tokens(spark):
+    docs = spark.createDataFrame([(1, "Some words, and more!"), (2, None)], "doc_id long, text string")
+    found = {r["doc_id"]: r for r in corpus_pipeline.packed(spark, docs, "").collect()}
+    encoded = WordTokenizer(word_tokenizer()).encode(["Some words, and more!", None])
+    assert [bytes(found[i]["ids"]) for i in (1, 2)] == [ids + bytes(4) for ids in encoded]
+    assert all(zlib.crc32(r["ids"]) == r["ids_crc32"] for r in found.values())
