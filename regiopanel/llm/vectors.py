@@ -24,7 +24,7 @@ from regiopanel.llm.words import scramble
 CODE_ROTATIONS = 4  # of those that make up the code compared within a cell
 DEVIATIONS = 5.0  # an estimate is this many standard errors off once in two million pairs
 CELL_VECTORS = 1000
-MISSED = 0.005  # share of pairs at the very threshold that meet in no bucket; less above it
+MISSED = 0.0001  # share of pairs at the very threshold that meet in no bucket; less above it
 
 
 def rotation(size: int, number: int) -> np.ndarray:

@@ -171,6 +171,17 @@ def test_vectors_equal_all_pairs(spark):
         i: (sum(i in pair for pair in links), groups[i]) for i, _ in rows}
 
 
+def test_pairs_at_the_threshold_share_a_bucket():
+    rng = np.random.default_rng(8)
+    a, b = rng.standard_normal((2, 5000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b /= np.linalg.norm(b, axis=1, keepdims=True)
+    plan = vectors.bucket_plan(10_000, 0.95)
+    first, second = (vectors._bucket_keys(x, *plan) for x in (a, 0.95 * a + (1 - 0.95**2) ** 0.5 * b))
+    assert (first == second).any(axis=1).sum() >= 4995
+
+
 def test_estimates_stay_within_their_bounds():
     x = np.random.default_rng(2).standard_normal((200, 64))
     x /= np.linalg.norm(x, axis=1, keepdims=True)
