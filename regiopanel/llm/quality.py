@@ -22,7 +22,7 @@ from regiopanel.llm.sampling import per_label
 from regiopanel.llm.words import slices
 
 SAMPLE = 3000  # about as many labelled documents per label; half build dictionaries, half fit the curve
-SAMPLE_CHARS = 4000  # of each sampled document
+SAMPLE_CHARS = 4000  # of each sampled document, in one excerpt
 DICTIONARY = 64 << 10
 LEVEL = 3
 PART = 4096  # bytes compressed at a time, so that the dictionary counts throughout a long text
@@ -78,12 +78,15 @@ def _fit_curve(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit on the documents named by ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
-    Uses about ``SAMPLE`` documents of each label and ``SAMPLE_CHARS`` characters of each. With only
-    one of the labels present, every score is the share of good labels.
+    Uses about ``SAMPLE`` documents of each label and ``SAMPLE_CHARS`` characters of each, at a place
+    given by a hash, so that all parts of long texts count. With only one of the labels present, every
+    score is the share of good labels.
     """
     chosen = per_label(labels.where("quality IN (0, 1)").select("doc_id", "quality"), "quality", SAMPLE)
     # The sample is bounded, so the small side can be sent to every task.
-    sample = docs.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text")).join(
+    room = F.greatest(F.lit(1), F.length("text") - SAMPLE_CHARS + 1)
+    excerpt = F.substring("text", F.pmod(F.xxhash64(F.lit("excerpt"), "doc_id"), room).cast("int") + 1, F.lit(SAMPLE_CHARS))
+    sample = docs.select("doc_id", excerpt.alias("text")).join(
         F.broadcast(chosen), "doc_id").where("text <> ''").select("doc_id", "quality", "text").toPandas()
     counts = {r["quality"]: r["n"] for r in labels.groupBy("quality").agg(F.count("*").alias("n")).collect()}
     share = (counts.get(1, 0) + 1) / (counts.get(0, 0) + counts.get(1, 0) + 2)

@@ -55,6 +55,17 @@ def test_held_out_texts_get_their_quality(spark):
     assert quality.score(docs, quality.train(docs, labels.limit(0))).count() == 402
 
 
+def test_junk_late_in_long_texts_is_learned(spark):
+    rng = np.random.default_rng(4)
+    words = [a + b for a in STEMS["aa"] for b in STEMS["aa"]]
+    made = lambda mark, n: mark.join(rng.choice(words, n))
+    texts = [made(" ", 700) + " " + (made(" ", 1300) if i % 2 else made(" | ", 900)) for i in range(300)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    found = {r["doc_id"]: r["score"] for r in quality.score(docs, quality.train(docs, labels)).collect()}
+    assert np.mean([(found[i] >= 0.5) == bool(i % 2) for i in range(200, 300)]) > 0.9
+
+
 def test_tiles_take_the_longest_match_first_and_never_overlap():
     text = np.array([1, 2, 3, 4, 5, 6, 99, 4, 5, 6, 7, 8, 9, 10, 11], dtype=np.uint64)
     item = np.arange(1, 12, dtype=np.uint64)
