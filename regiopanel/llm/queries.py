@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiopanel.llm import decontamination, language, line_dedup, minhash, packing, passages, quality, token_files, vectors
+from regiopanel.llm import bpe, decontamination, language, line_dedup, minhash, packing, passages, quality, token_files, vectors
 from regiopanel.session import job_folder
 
 
@@ -47,6 +47,14 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack(_table(spark, tables_dir, "documents"), word_tokenizer(), end_id=0)
 
 
+def encoded_and_decoded_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token ids of all documents by forced cuts, and the text decoded from them, as digests."""
+    path = word_tokenizer()
+    decoded = bpe.decode_ids(bpe.encode_texts(_table(spark, tables_dir, "documents"), path), path)
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without the later occurrences of repeated three-line passages."""
     return line_dedup.dedup_lines(_table(spark, tables_dir, "documents"))

@@ -52,6 +52,12 @@ def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return scramble((sums[ends] - sums[starts]) * _powers_of(_INVERSE, len(codes) + 1)[starts])
 
 
+def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places ``start, start + 1, ...`` of all spans, one span after the other."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of a batch of texts: text i has words ``offsets[i]`` to ``offsets[i + 1]``."""
