@@ -3,8 +3,8 @@
 Two neighbouring bytes that stand side by side in no token of the vocabulary can never end up in one
 token. Every such pair marks a certain cut, and the ends of words are cuts of the same kind, because
 no token goes on after a byte that ends a word. The fragments between cuts are encoded independently
-and their ids concatenated. Equal fragments of a slice of text are encoded once, all distinct ones
-side by side in NumPy, and nothing is remembered from one slice to the next.
+and their ids concatenated. Equal fragments of a slice of text are encoded once, all new ones side by
+side in NumPy. A bounded number is remembered from one slice to the next.
 
 Handles tokenizer files that lower-case texts, split them by ``SPLIT``, drop white space and mark the
 last byte of a word. Without a decoder in the file, decoded text is the tokens joined by spaces.
@@ -28,9 +28,10 @@ from regiopanel.llm.words import ragged, slices
 
 # How the handled tokenizers split normalized text into words.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+KNOWN = 400_000  # fragments whose ids are remembered, some 30 MB; with more, all are forgotten
 PART_CHARS = 1 << 20  # a longer text is encoded in parts that end before white space
 _SPACE, _LETTER, _NUMBER, _OTHER, _SPECIAL, _UNKNOWN = range(6)
-_FIRST_SPECIAL = 0xF8  # bytes from here on never occur in UTF-8 and stand for special tokens
+FIRST_SPECIAL = 0xF8  # bytes from here on never occur in UTF-8 and stand for special tokens
 _BLANK = re.compile("[ \t\n\r]")
 _NEVER = np.iinfo(np.int32).max
 
@@ -64,12 +65,12 @@ class WordEndBpe:
         end, steps = model["end_of_word_suffix"], file["pre_tokenizer"].get("pretokenizers", [{}])
         if (model["type"] != "BPE" or not end or steps[0].get("pattern") != {"Regex": SPLIT} or file["decoder"]
                 or any(t.normalized or t.lstrip or t.rstrip or t.single_word for t in added.values())
-                or len(added) > 256 - _FIRST_SPECIAL):
+                or len(added) > 256 - FIRST_SPECIAL):
             raise ValueError(f"{path} isn't a word-end BPE that splits words as expected")
-        vocabulary, names = model["vocab"], _byte_names()
+        vocabulary, names, self.word_end = model["vocab"], _byte_names(), end
         self.first_ids = np.array([vocabulary[n] for n in names] + [vocabulary[n + end] for n in names], dtype=np.int32)
-        self.specials = {t.content: bytes([_FIRST_SPECIAL + i]) for i, t in enumerate(added.values())}
-        self.first_ids[256 + _FIRST_SPECIAL:][:len(added)] = list(added)
+        self.specials = {t.content: bytes([FIRST_SPECIAL + i]) for i, t in enumerate(added.values())}
+        self.first_ids[256 + FIRST_SPECIAL:][:len(added)] = list(added)
         self.special = re.compile("|".join(map(re.escape, sorted(self.specials, key=len, reverse=True))) or "(?!)")
         strings = vocabulary | {t.content: i for i, t in added.items()}
         self.tokens = pa.array(sorted(strings, key=strings.get), pa.large_string())
@@ -85,11 +86,13 @@ class WordEndBpe:
         keys = merges[:, 0] << 32 | merges[:, 1]
         order = np.argsort(keys)
         self.pairs, self.ranks, self.merged = keys[order], order.astype(np.int32), merges[:, 2].astype(np.int32)
+        self.first_ranks = self._rank(self.first_ids[:, None], self.first_ids)
 
         self.kinds = np.full(0x110000, _UNKNOWN, dtype=np.uint8)
-        self._learn(np.arange(128))
+        self._learn_kinds(np.arange(128))
+        self._forget()
 
-    def _learn(self, points: np.ndarray) -> None:
+    def _learn_kinds(self, points: np.ndarray) -> None:
         """Ask the tokenizer's own splitter for the kind of new characters, so that both agree on all."""
         for point in points.tolist():
             parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(f"a{chr(point) * 2}1")
@@ -115,13 +118,13 @@ class WordEndBpe:
     def _symbols(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The symbols of all words, and their places in ``data``."""
         kind = self.kinds[np.where(data < 128, data, 0)]
-        kind[data >= _FIRST_SPECIAL] = _SPECIAL
-        for least, most, size in ((0xC0, 0xE0, 2), (0xE0, 0xF0, 3), (0xF0, _FIRST_SPECIAL, 4)):
+        kind[data >= FIRST_SPECIAL] = _SPECIAL
+        for least, most, size in ((0xC0, 0xE0, 2), (0xE0, 0xF0, 3), (0xF0, FIRST_SPECIAL, 4)):
             at = np.flatnonzero((data >= least) & (data < most))
             point = data[at].astype(np.int64) & (0xFF >> (size + 1))
             for k in range(1, size):
                 point = point << 6 | data[at + k] & 0x3F
-            self._learn(np.unique(point[self.kinds[point] == _UNKNOWN]))
+            self._learn_kinds(np.unique(point[self.kinds[point] == _UNKNOWN]))
             for k in range(size):
                 kind[at + k] = self.kinds[point]
         leads = (data & 0xC0) != 0x80
@@ -140,6 +143,16 @@ class WordEndBpe:
         last = np.append(first[1:], True)[inside]
         return data[inside] + np.uint16(256) * last, inside
 
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """How early each pair of neighbouring ids is merged."""
+        key = left.astype(np.int64) << 32 | right
+        found = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
+        return np.where(self.pairs[found] == key, self.ranks[found], _NEVER)
+
+    def _fragments(self, symbols: np.ndarray) -> np.ndarray:
+        """Where a fragment begins: at every pair that no token holds."""
+        return np.flatnonzero(np.append(True, ~self.together[symbols[:-1], symbols[1:]]))
+
     def _merge(self, symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of many fragments at once, and how many each has.
 
@@ -149,12 +162,8 @@ class WordEndBpe:
         ids, owner = self.first_ids[symbols], np.repeat(np.arange(len(sizes)), sizes)
         done_ids, done_owner = [], []
 
-        def rank(at: np.ndarray) -> np.ndarray:
-            key = ids[at].astype(np.int64) << 32 | ids[at + 1]
-            found = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
-            return np.where((self.pairs[found] == key) & (owner[at] == owner[at + 1]), self.ranks[found], _NEVER)
-
-        ranks = np.append(rank(np.arange(len(ids) - 1)), _NEVER) if len(ids) else np.zeros(0, np.int32)
+        ranks = np.append(self.first_ranks[symbols[:-1], symbols[1:]], _NEVER)
+        ranks[np.cumsum(sizes) - 1] = _NEVER
         while len(ids):
             starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
             best = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(np.append(starts, len(ids))))
@@ -164,8 +173,6 @@ class WordEndBpe:
                 done_owner.append(owner[over])
                 ids, owner, ranks, best = ids[~over], owner[~over], ranks[~over], best[~over]
             at = np.flatnonzero(ranks == best)
-            if not len(at):
-                break
             run = np.flatnonzero(np.append(True, np.diff(at) != 1))  # in aaaa, the pairs overlap: take every other one
             at = at[(np.arange(len(at)) - np.repeat(run, np.diff(np.append(run, len(at))))) % 2 == 0]
             ids[at] = self.merged[ranks[at]]
@@ -176,9 +183,8 @@ class WordEndBpe:
             ranks[at] = _NEVER
             changed = np.concatenate([at, at[at > 0] - 1])
             changed = changed[changed < len(ids) - 1]
-            ranks[changed] = rank(changed)
-        if not done_ids:
-            return ids, np.zeros(len(sizes), np.int64)
+            changed = changed[owner[changed] == owner[changed + 1]]
+            ranks[changed] = self._rank(ids[changed], ids[changed + 1])
         ids, owner = np.concatenate(done_ids), np.concatenate(done_owner)
         return ids[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(sizes))
 
@@ -211,17 +217,36 @@ class WordEndBpe:
         symbols, places = self._symbols(data)
         if not len(symbols):
             return np.zeros(0, "<u4"), np.zeros(len(parts), np.int64)
-        starts = np.flatnonzero(np.append(True, ~self.together[symbols[:-1], symbols[1:]]))
+        starts = self._fragments(symbols)
         offsets = 2 * np.append(starts, len(symbols))
         fragments = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(symbols)])
-        known = fragments.dictionary_encode()
-        index, distinct = known.indices.to_numpy(), known.dictionary
-        lengths = pc.binary_length(distinct).to_numpy() // 2
-        ids, sizes = self._merge(np.frombuffer(distinct.buffers()[2], np.uint16)[:lengths.sum()], lengths)
-        own = sizes[index]
+        fragments = fragments.dictionary_encode()
+        index = self._learn(fragments.dictionary)[fragments.indices.to_numpy()]
+        own = self.known_sizes[index]
         totals = np.append(0, np.cumsum(own))
         upto = totals[np.searchsorted(places[starts], ends)]
-        return ids[ragged((np.cumsum(sizes) - sizes)[index], own)].astype("<u4"), np.diff(upto, prepend=0)
+        starts = np.cumsum(self.known_sizes) - self.known_sizes
+        return self.known_ids[ragged(starts[index], own)].astype("<u4"), np.diff(upto, prepend=0)
+
+    def _learn(self, distinct: pa.Array) -> np.ndarray:
+        """Encode the fragments that aren't known yet, and tell each one's place among the known ones."""
+        if len(self.known) > KNOWN:
+            self._forget()
+        places = pc.index_in(distinct, value_set=self.known).fill_null(-1).to_numpy().copy()
+        missing = places < 0
+        if missing.any():
+            places[missing] = len(self.known) + np.arange(missing.sum())
+            new = distinct.filter(pa.array(missing))
+            lengths = pc.binary_length(new).to_numpy() // 2
+            ids, sizes = self._merge(np.frombuffer(new.buffers()[2], np.uint16)[:lengths.sum()], lengths)
+            self.known = pa.concat_arrays([self.known, new])
+            self.known_ids = np.concatenate([self.known_ids, ids])
+            self.known_sizes = np.concatenate([self.known_sizes, sizes])
+        return places
+
+    def _forget(self) -> None:
+        self.known = pa.array([], pa.large_binary())
+        self.known_ids, self.known_sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)
 
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> pa.Array:
         """The text of each run of ids: their tokens, joined by spaces."""

@@ -26,6 +26,7 @@ TRAINING_BYTES = 112  # longer excerpts become two sequences
 HIDDEN = 8
 TRAINING = {"steps": 250, "batch": 96}
 SEGMENT = 256  # bytes read in one go; the state starts anew with each
+SEGMENTS = 4096  # read side by side
 
 
 @dataclass
@@ -34,18 +35,22 @@ class LanguageModel:
     network: ByteGru | None
 
 
-def _sequences(texts: pa.Array, steps: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Whole texts as byte sequences of at most ``steps``: steps x sequences, lengths, text numbers."""
+def _segments(texts: pa.Array, steps: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Whole texts cut into segments of at most ``steps`` bytes: all bytes, starts, lengths, text numbers."""
     data, offsets = utf8(texts)
     sizes = np.diff(offsets)
     count = -(-sizes // steps)
     owner = np.repeat(np.arange(len(sizes)), count)
     number = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
     starts = offsets[owner] + number * steps
-    lengths = np.minimum(steps, offsets[owner + 1] - starts)
-    places = starts + np.arange(steps)[:, None]
-    inside = np.arange(steps)[:, None] < lengths
-    return np.where(inside, data[np.where(inside, places, 0)], 0) if len(data) else places, lengths, owner
+    return data, starts, np.minimum(steps, offsets[owner + 1] - starts), owner
+
+
+def _sequences(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, steps: int) -> np.ndarray:
+    """Segments as columns of bytes, filled up with zeros."""
+    places = np.arange(steps)[:, None]
+    inside = places < lengths
+    return np.where(inside, data[np.where(inside, starts + places, 0)], 0) if len(data) else np.zeros((steps, 0), np.uint8)
 
 
 def train(labelled: DataFrame) -> LanguageModel:
@@ -61,11 +66,11 @@ def train(labelled: DataFrame) -> LanguageModel:
     names = sorted(set(sample["lang"].to_pylist()))
     if not names:
         return LanguageModel([], None)
-    text, lengths, owner = _sequences(sample["text"], TRAINING_BYTES)
+    data, starts, lengths, owner = _segments(sample["text"], TRAINING_BYTES)
     classes = np.searchsorted(names, sample["lang"].to_pylist())[owner]
     network = ByteGru.new(HIDDEN, len(names))
     if len(lengths):
-        network.train(text, lengths, classes, **TRAINING)
+        network.train(_sequences(data, starts, lengths, TRAINING_BYTES), lengths, classes, **TRAINING)
     return LanguageModel(names, network)
 
 
@@ -83,9 +88,12 @@ def identify(docs: DataFrame, model: LanguageModel, columns: tuple[str, ...] = (
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                text, lengths, owner = _sequences(part["text"], SEGMENT)
-                sums = model.network.pooled(text, lengths)
-                pooled = np.stack([np.bincount(owner, row, len(part)) for row in sums])
+                data, starts, lengths, owner = _segments(part["text"], SEGMENT)
+                pooled = np.zeros((len(model.languages), len(part)))
+                for i in range(0, len(owner), SEGMENTS):  # a long text stays within the memory of a short one
+                    own = slice(i, i + SEGMENTS)
+                    sums = model.network.pooled(_sequences(data, starts[own], lengths[own], SEGMENT), lengths[own])
+                    pooled += [np.bincount(owner[own], row, len(part)) for row in sums]
                 total = pooled.sum(axis=0)
                 best = pooled.argmax(axis=0)
                 score = pooled[best, np.arange(len(part))] / np.where(total > 0, total, 1)

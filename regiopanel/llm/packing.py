@@ -113,7 +113,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, width: int, ke
         for batch in batches:
             for part in slices(batch, "text"):
                 rows = []
-                for doc_id, ids in zip(part["doc_id"].to_pylist(), tokenizer.encode(part["text"].to_pylist()), strict=True):
+                for doc_id, ids in zip(part["doc_id"].to_pylist(), tokenizer.encode_texts(part["text"].to_pylist()), strict=True):
                     ids += end
                     for piece, start in enumerate(range(0, len(ids), 4 * width)):
                         own = ids[start:start + 4 * width]

@@ -51,7 +51,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
         for batch in batches:
             for part in slices(batch, "text", 4 << 20):
-                for name, ids in zip(part["doc_id"].to_pylist(), tokenizer.encode(part["text"].to_pylist()), strict=True):
+                for name, ids in zip(part["doc_id"].to_pylist(), tokenizer.encode_texts(part["text"].to_pylist()), strict=True):
                     names.append(name)
                     parts.append(ids + end)
                     size += len(ids) // 4 + 1

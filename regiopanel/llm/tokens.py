@@ -1,8 +1,9 @@
 """Token ids of whole texts, from a tokenizer file of the ``tokenizers`` library.
 
-Works with tokenizers that drop white space: their ids of a text are the ids of its words, one
-after the other. Each distinct word is then encoded once per task and looked up afterwards, which
-is many times faster than encoding every text anew and gives the same ids.
+Works with tokenizers that drop white space and mark the ends of words: their ids of a text are the
+ids of its words, one after the other. The library encodes each distinct word of a slice of texts
+once, which is many times faster than encoding every text anew and gives the same ids. A bounded
+number of words is remembered, in flat arrays, so a worker's memory stays small however long it runs.
 """
 
 from __future__ import annotations
@@ -10,21 +11,11 @@ from __future__ import annotations
 from functools import lru_cache
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-# Characters that Python splits on but the tokenizers' white-space pattern does not.
-_NOT_SPLIT = "\x1c\x1d\x1e\x1f"
-# Marks that may follow a word; an apostrophe can start a word part of its own.
-_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+from regiopanel.llm.bpe import FIRST_SPECIAL, WordEndBpe
 
-
-def _is_latin(text: str) -> bool:
-    """Whether all characters are below 256, where every lower-case rule is one to one."""
-    try:
-        text.encode("latin-1")
-    except UnicodeEncodeError:
-        return False
-    return True
+WORDS_AT_ONCE = 20000  # the library takes longer per word for longer texts
 
 
 @lru_cache(maxsize=1)
@@ -33,84 +24,40 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-class WordTokenizer:
+class WordTokenizer(WordEndBpe):
     """Encodes texts to little-endian unsigned 32-bit ids; special tokens are not added."""
 
-    def __init__(self, path: str, most_words: int = 600_000):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.most_words = most_words  # remembered at once; bounds the memory of a task
-        self.known: dict[str, bytes] = {}
-        normalizer = self.tokenizer.normalizer
-        self.lowers = normalizer is not None and normalizer.normalize_str("A") == "a"
-        plain = [self.tokenizer.encode(x, add_special_tokens=False).ids for x in ("a b", "a", " b", "a?!", "?!")]
-        suffix, vocabulary = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-        if suffix:
-            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-        self.parts_marks = plain[3] == plain[1] + plain[4]
-        if plain[0] != plain[1] + plain[2]:
-            raise ValueError(f"{path} keeps white space, so its texts can't be encoded word by word")
-
-    def _learn(self, words: set[str]) -> None:
-        """Encode unknown words; a word made of letters and marks is the two, one after the other."""
-        known = self.known
-        letters, others, joined, marked = set(), set(), [], []
-        for word in words - known.keys():
-            start = word.rstrip(_MARKS)
-            if not start.isalpha():
-                others.add(word)
-            elif len(start) == len(word):
-                letters.add(word)
-            elif self.parts_marks:
-                joined.append(word)
-                marked.append(start)
-            else:
-                others.add(word)
-        letters.update(marked)
-        others.update({word[len(start):] for word, start in zip(joined, marked, strict=True)})
-        self._encode(list(letters - known.keys()), letters=True)
-        self._encode(list(others - known.keys()), letters=False)
-        for word, start in zip(joined, marked, strict=True):
-            known[word] = known[start] + known[word[len(start):]]
-
-    def _encode(self, new: list[str], letters: bool) -> None:
-        for i in range(0, len(new), 20_000):
-            part = new[i:i + 20_000]
-            ids, ends = self._letters(part) if letters else (None, ())
-            if len(ends) != len(part):
-                encoded = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-                ids = np.array(encoded.ids, dtype="<u4")
-                ends = np.searchsorted(np.array(encoded.word_ids, dtype=np.int64), np.arange(len(part)), side="right")
-            data, start = ids.tobytes(), 0
-            for word, end in zip(part, (4 * ends).tolist(), strict=True):
-                self.known[word] = data[start:end]
-                start = end
-
-    def _letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of words of letters, and where ids that end a word stand.
-
-        Encoding them as one text without tracking places takes half the time. Each word has at least
-        one such id, so with as many as there are words, each ends one.
-        """
-        encoded = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0]
-        ids = np.array(encoded.ids, dtype="<u4")
-        return ids, np.flatnonzero(self.ends_word[ids]) + 1
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def __init__(self, path: str):
+        super().__init__(path)
+        # Encodes words that are normalized already and stand between spaces.
+        self.words = Tokenizer.from_file(path)
+        self.words.normalizer = None
+        self.words.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.Split(" ", "removed"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.ends_word = np.array([t.endswith(self.word_end) for t in self.tokens.to_pylist()])
+
+    def _fragments(self, symbols: np.ndarray) -> np.ndarray:
+        """Where a word begins: after the end of the one before."""
+        return np.flatnonzero(np.append(True, symbols[:-1] >= 256))
+
+    def _merge(self, symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of many words, and how many each has; exactly one id of a word ends it."""
+        data = (symbols & 0xFF).astype(np.uint8)
+        special = np.flatnonzero(data >= FIRST_SPECIAL)  # words of their own, encoded as another of one id
+        data[special] = ord("!")
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        text = np.full(len(data) + len(sizes), ord(" "), np.uint8)
+        text[np.arange(len(data)) + owner] = data
+        starts = np.append(0, np.cumsum(sizes + 1))[::WORDS_AT_ONCE].tolist()
+        parts = [text[start:end].tobytes().decode() for start, end in zip(starts, [*starts[1:], len(text)], strict=True)]
+        ids = np.concatenate([np.array(self.words.encode_batch_fast([part], add_special_tokens=False)[0].ids, np.int32)
+                              for part in parts])
+        ends = np.flatnonzero(self.ends_word[ids])
+        ids[ends[owner[special]]] = self.first_ids[symbols[special]]
+        return ids, np.diff(ends, prepend=-1)
+
+    def encode_texts(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; null is empty."""
-        split: list[list[str] | None] = []
-        for text in texts:
-            text = text or ""
-            if any(c in text for c in _NOT_SPLIT):
-                split.append(None)
-                continue
-            if self.lowers and _is_latin(text) and "<|" not in text:
-                text = text.lower()  # as the tokenizer would; leaves fewer words to learn
-            split.append(text.split())
-        if len(self.known) > self.most_words:
-            self.known.clear()
-        self._learn(set().union(*(s for s in split if s)))
-        known = self.known
-        return [b"".join([known[w] for w in words]) if words is not None else
-                np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-                for words, text in zip(split, texts, strict=True)]
+        ids, counts = self.encode(texts)
+        data, ends = ids.tobytes(), (4 * np.cumsum(counts)).tolist()
+        return [data[start:end] for start, end in zip([0, *ends], ends, strict=False)]

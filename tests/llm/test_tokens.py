@@ -30,13 +30,13 @@ def _direct(tokenizer, text):
 
 
 def test_word_by_word_equals_whole_texts(tokenizer):
-    assert tokenizer.encode(TEXTS) == [_direct(tokenizer, t) for t in TEXTS]
+    assert tokenizer.encode_texts(TEXTS) == [_direct(tokenizer, t) for t in TEXTS]
 
 
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.text(alphabet=st.one_of(st.sampled_from("ab'.!<|>sStT \n1"), st.characters(codec="utf-8")), max_size=30), max_size=4))
 def test_word_by_word_equals_any_text(tokenizer, texts):
-    assert tokenizer.encode(texts) == [_direct(tokenizer, t) for t in texts]
+    assert tokenizer.encode_texts(texts) == [_direct(tokenizer, t) for t in texts]
 
 
 @pytest.mark.parametrize("n", [0, 1, ans.LANES + 1, ans.BLOCK, 2 * ans.BLOCK + 77])
