@@ -13,17 +13,25 @@ from regiopanel.llm import decontamination, language, line_dedup, minhash, packi
 from regiopanel.llm.queries import word_tokenizer
 from regiopanel.llm.storage import stored
 
+CHANCE = 1.2  # a language has to be this much likelier than a blind guess
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: those without a letter.
+    """Drop documents whose language can't be told, and fill in ``lang`` where it is missing.
 
-    Without any labelled document there is no model, and all texts with a letter stay.
+    Rejected are texts without a letter and those in which no language is likelier than ``CHANCE``
+    times a blind guess. Without any labelled document there is no model, and all texts with a letter
+    stay as they are.
     """
-    columns, model = tuple(docs.columns), language.train(docs)
+    model = language.train(docs)
     if model.network is None:
         return docs.where(language.has_letter("text"))
-    found = language.identify(docs, model, columns)
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(*columns)
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text")
+    least = CHANCE / len(model.languages) if len(model.languages) > 1 else 0.0
+    told = language.identify(rows, model, ("row",)).where(
+        (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= least))
+    lang = F.coalesce("row.lang", "lang_pred")
+    return told.select(*(lang.alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
