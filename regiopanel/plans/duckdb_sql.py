@@ -566,6 +566,26 @@ SELECT per.prname, per.lines, per.repeated_lines, per.bad_dates, per.null_cells,
        CAST(coalesce(rev.revised_days, 0) AS BIGINT) AS revised_days
 FROM per LEFT JOIN rev ON per.prname IS NOT DISTINCT FROM rev.raw_prname"""
 
+SERIES_GAP_REPORT_SQL = f"""{WITH_PANEL},
+span AS (SELECT region, unnest(generate_series(min(date), (SELECT max(date) FROM panel), INTERVAL 1 DAY))::DATE AS day
+         FROM panel GROUP BY region),
+missing AS (SELECT s.region, s.day FROM span s WHERE NOT EXISTS (
+  SELECT 1 FROM panel p WHERE p.region IS NOT DISTINCT FROM s.region AND p.date = s.day)),
+runs AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY region ORDER BY day) AS INTEGER) AS run FROM missing)
+SELECT region, min(day) AS gap_start, max(day) AS gap_end, CAST(count(*) AS INTEGER) AS days,
+       max(day) = (SELECT max(date) FROM panel) AS stopped
+FROM runs GROUP BY region, run"""
+
+WEEKLY_REGION_REPORT_SQL = f"""{WITH_PANEL},
+weeks AS (SELECT region, date - CAST(isodow(date) - 1 AS INTEGER) AS week_start, count(*) AS days, any_value(population) AS population,
+                 CAST(sum(new_cases) AS BIGINT) AS new_cases, CAST(sum(new_deaths) AS BIGINT) AS new_deaths,
+                 CAST(sum(new_tested) AS BIGINT) AS new_tested
+          FROM panel GROUP BY ALL)
+SELECT w.region, w.week_start, w.days, w.new_cases,
+       CASE WHEN w.population > 0 THEN {_r2("w.new_cases::DOUBLE / w.population::DOUBLE * 100000")} END AS new_cases_per_100000,
+       w.new_deaths, w.new_tested, w.new_cases - b.new_cases AS cases_change
+FROM weeks w LEFT JOIN weeks b ON b.region IS NOT DISTINCT FROM w.region AND b.week_start = w.week_start - 7"""
+
 COVERAGE_REPORT_SQL = f"""{WITH_PANEL},
 s AS (SELECT region, true AS in_panel, false AS has_population, false AS has_boundary FROM panel
       UNION ALL SELECT region, false, population IS NOT NULL, false FROM pop
@@ -619,6 +639,9 @@ SELECT * FROM case_feed WHERE fetch_id IN (SELECT fetch_id FROM chosen)"""
 
 SINK_CSV_SQL = EXTRACT_SQL
 
+EXTRACT_DOWNLOAD_JOB_SQL = f"""{WITH_PANEL}
+SELECT region, strftime(date, '%Y-%m-%d') AS date, {", ".join(INDICATOR_NAMES)} FROM panel WHERE region IS NOT NULL"""
+
 FEED_TO_PANEL_JOB_SQL = f"{WITH_PANEL} SELECT {_PANEL_SELECT}, strftime(date, '%Y-%m') AS month FROM panel"
 PANEL_INCREMENTAL_MERGE_SQL = FEED_TO_PANEL_JOB_SQL
 PANEL_STREAM_UPSERT_SQL = FEED_TO_PANEL_JOB_SQL
@@ -629,3 +652,10 @@ NATIONAL_LATEST_STREAM_SQL = (f"{WITH_PANEL} SELECT {_PANEL_SELECT} FROM panel W
 NATIONAL_MARKER_SQL = (f"{WITH_PANEL}, {_effective_cte('cases_per_100000')} "
                        f"SELECT region, date AS effective_date, {_summary()} AS summary FROM panel "
                        "WHERE region = 'National' AND date = (SELECT e FROM eff)")
+
+_STORED = {"indicator_panel": (INDICATOR_PANEL_SQL, "date"), "region_catalog": (REGION_CATALOG_SQL, "NULL"),
+           "map_layer": (MAP_LAYER_SQL, "effective_date"), "region_series": (REGION_SERIES_SQL, "date"),
+           "compare_regions": (COMPARE_REGIONS_SQL, "date"), "extract": (EXTRACT_SQL, "date")}
+DASHBOARD_REFRESH_JOB_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS name, count(*) AS row_count, CAST(min({day}) AS DATE) AS first_date, CAST(max({day}) AS DATE) AS last_date "
+    f"FROM ({sql})" for name, (sql, day) in _STORED.items())

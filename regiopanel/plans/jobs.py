@@ -74,10 +74,12 @@ def build_panel(spark: SparkSession, raw_feed: DataFrame, fetches: DataFrame, po
 
     The state is written first and the panel derived from the written state,
     which cuts the lineage: a lost executor re-reads stored files instead of
-    recomputing the feed aggregation.
+    recomputing the feed aggregation. Lines whose download isn't in the fetch
+    log yet wait for a later merge.
     """
     path = build_from_state(spark, panel_plan.latest_feed_rows(raw_feed, fetches, cfg), population_stats, root, cfg)
     _publish_progress(spark, root, raw_feed, fetches)
+    publish_waiting_lines(spark, raw_feed, fetches, root)
     return path
 
 

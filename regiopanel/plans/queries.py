@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from regiopanel.config import DEFAULT
 from regiopanel.functions import rates
 from regiopanel.operators import aggregates, classify, filters, joins, ordering
-from regiopanel.plans import jobs, panel as panel_plan, reports, requests, store, views
+from regiopanel.plans import dashboard, history, jobs, panel as panel_plan, reports, requests, store, views
 from regiopanel.session import job_folder
 from regiopanel.sources import boundaries as boundary_src
 from regiopanel.sources import fallback, sinks, snapshots
@@ -421,8 +421,46 @@ def revision_audit(spark, tables_dir):
     return reports.revision_audit(t.case_feed(), t.feed_fetches())
 
 
+def series_gap_report(spark, tables_dir):
+    """The days missing from each region's series, as runs."""
+    return reports.series_gap_report(_panel(spark, tables_dir))
+
+
+def weekly_region_report(spark, tables_dir):
+    """Weekly sums per region and the change in new cases."""
+    return reports.weekly_region_report(_panel(spark, tables_dir))
+
+
+def revision_impact_report(spark, tables_dir):
+    """Per valid region request, how many days have changed since it was answered."""
+    t = _t(spark, tables_dir)
+    return history.revision_impact(store.stored_history(spark, t), t.view_requests())
+
+
 # Sources, sinks and stored-table jobs.
 
+def panel_history_job(spark, tables_dir):
+    """Every version of every panel row with its time span, stored and read back."""
+    root = job_folder(spark, "panel_history")
+    history.store_history(spark, tables_dir, root)
+    return history.read_history(spark, root).drop("month")
+
+
+def dashboard_refresh_job(spark, tables_dir):
+    """The six tables the dashboard opens with, published together, and what each holds."""
+    root = job_folder(spark, "dashboard")
+    dashboard.refresh_dashboard(spark, tables_dir, root)
+    return dashboard.dashboard_summary(dashboard.read_dashboard(spark, root))
+
+
+def extract_download_job(spark, tables_dir):
+    """The whole panel written as a CSV download and read back."""
+    p, path = _panel(spark, tables_dir), f"{job_folder(spark, 'download')}/extract"
+    lo, hi = p.agg(F.min("date")).scalar(), aggregates.last_date(p)
+    dashboard.write_extract(spark, tables_dir, path, all_regions=True, lo=lo, hi=hi)
+    return sinks.read_csv(spark, path, views.extract_rows(p).schema)
+
+
 def scan_feed_fallback(spark, tables_dir):
     """The refreshed feed snapshot from primary downloads or their mirror copies."""
     t = _t(spark, tables_dir)

@@ -18,7 +18,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from regiopanel.config import DEFAULT, PanelConfig
-from regiopanel.plans import jobs
+from regiopanel.plans import history, jobs
 from regiopanel.plans import panel as panel_plan
 from regiopanel.session import shared_root
 from regiopanel.sources import months, snapshots
@@ -49,6 +49,14 @@ def input_signature(spark: SparkSession, tables: InputTables, cfg: PanelConfig =
     return h.hexdigest()[:24]
 
 
+def stored_history(spark: SparkSession, tables: InputTables, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """The stored history of the panel for these inputs, built if absent."""
+    root = f"{shared_root(spark)}/panel_store/{input_signature(spark, tables, cfg)}"
+    if snapshots.latest_version(spark, f"{root}/history") is None:
+        history.store_history(spark, tables.root, root, cfg)
+    return history.read_history(spark, root)
+
+
 def stored_panel(spark: SparkSession, tables: InputTables, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """The stored panel for these inputs (sixteen columns and month), built if absent."""
     root = f"{shared_root(spark)}/panel_store/{input_signature(spark, tables, cfg)}"

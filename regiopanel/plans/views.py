@@ -184,17 +184,21 @@ def default_extract_range(panel: DataFrame, cfg: PanelConfig = DEFAULT) -> tuple
     return F.date_sub(last, cfg.trailing_days), last
 
 
+def extract_rows(rows: DataFrame, indicators: Sequence[str] | None = None) -> DataFrame:
+    """Panel rows as a download shows them: region, ISO date text and the listed indicators."""
+    names = list(catalog.INDICATOR_NAMES) if indicators is None else catalog.check_indicators(indicators)
+    return rows.select("region", text.iso_date(F.col("date")).alias("date"), *names)
+
+
 def extract(panel: DataFrame, regions: Sequence[str] | DataFrame | None = None, lo=None, hi=None,
             indicators: Sequence[str] | None = None, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """The download table: chosen regions and range, the listed indicators, ISO date text."""
-    names = list(catalog.INDICATOR_NAMES) if indicators is None else catalog.check_indicators(indicators)
     regions = [cfg.national_region] if regions is None else regions
     if lo is None or hi is None:
         d_lo, d_hi = default_extract_range(panel, cfg)
         lo = d_lo if lo is None else lo
         hi = d_hi if hi is None else hi
-    rows = filters.in_date_range(filters.of_regions(panel, regions), lo, hi)
-    return rows.select("region", text.iso_date(F.col("date")).alias("date"), *names)
+    return extract_rows(filters.in_date_range(filters.of_regions(panel, regions), lo, hi), indicators)
 
 
 def text_summary(cfg: PanelConfig = DEFAULT) -> Column:

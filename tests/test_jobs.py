@@ -154,3 +154,13 @@ def test_streams_read_a_feed_of_part_files(spark, tables, full_panel, tmp_path):
     tables.case_feed().repartition(20).write.parquet(str(tmp_path / "case_feed.parquet"))
     assert spark_rows(queries.panel_stream_upsert(spark, str(tmp_path))) == full_panel
     assert queries.national_latest_stream(spark, str(tmp_path)).count() == 1
+
+
+def test_a_rebuild_keeps_lines_of_unlogged_downloads(spark, tables, full_panel, tmp_path):
+    root = str(tmp_path / "rebuilt")
+    fetches, feed, stats = tables.feed_fetches(), tables.case_feed(), tables.population_stats()
+    late_ids = fetches.orderBy(F.col("fetched_at").desc()).limit(40).select("fetch_id")
+    jobs.build_panel(spark, feed, fetches.join(late_ids, "fetch_id", "left_anti"), stats, root)
+    assert spark_rows(jobs.read_panel(spark, root)) != full_panel
+    jobs.merge_downloads(spark, feed.limit(0), fetches, stats, root)
+    assert spark_rows(jobs.read_panel(spark, root)) == full_panel
