@@ -83,31 +83,30 @@ def identify(docs: DataFrame, model: LanguageModel, columns: tuple[str, ...] = (
     """``columns`` of the input, ``lang_pred`` and ``score`` (mean probability, 0 to 1) of every whole text.
 
     A text that is null or has no letter is ``und`` with score 0. Repeated rows get equal results.
-    Input columns named like the two new ones can't be among ``columns``.
+    Input columns named like the two new ones can't be among ``columns``. Only the texts go to Python
+    workers; the other columns stay behind.
     """
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(pa.RecordBatch.from_arrays([batch], names=["text"]), "text"):
                 data, starts, lengths, owner = _segments(part["text"], SEGMENT)
                 pooled = np.zeros((len(model.languages), len(part)))
                 for i in range(0, len(owner), SEGMENTS):  # a long text stays within the memory of a short one
                     own = slice(i, i + SEGMENTS)
                     sums = model.network.pooled(_sequences(data, starts[own], lengths[own], SEGMENT), lengths[own])
                     pooled += [np.bincount(owner[own], row, len(part)) for row in sums]
-                total = pooled.sum(axis=0)
+                total = np.maximum(pooled.sum(axis=0), 1e-9)
                 best = pooled.argmax(axis=0)
-                score = pooled[best, np.arange(len(part))] / np.where(total > 0, total, 1)
-                known = part["letters"].to_numpy(zero_copy_only=False) & (total > 0)
-                names = np.where(known, np.array([*model.languages], dtype=object)[best], UNDETERMINED)
-                kept = pa.RecordBatch.from_struct_array(part["kept"])
-                yield pa.RecordBatch.from_arrays(
-                    [*kept.columns, pa.array(names, pa.string()), pa.array(np.where(known, np.clip(score, 0, 1), 0.0))],
-                    names=[*kept.schema.names, "lang_pred", "score"])
-
-    kept = docs.select(*(F.col(f"`{c}`") for c in columns))
-    untold = kept.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+                names = pa.array(np.array([*model.languages], dtype=object)[best], pa.string())
+                yield pa.StructArray.from_arrays(
+                    [names, pa.array(np.clip(pooled[best, np.arange(len(part))] / total, 0, 1))], names=["lang_pred", "score"])
+
+    kept = [F.col(f"`{c}`") for c in columns]
     if model.network is None:
-        return untold
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("kept"), "text",
-                       has_letter("text").alias("letters"))
-    return rows.mapInArrow(predict, untold.schema)
+        return docs.select(*kept, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    # Called nondeterministic so that Spark scores a text once, however often the result is used.
+    score = F.arrow_udf(predict, "lang_pred string, score double").asNondeterministic()
+    rows = docs.select(*(c.alias(f"_{i}") for i, c in enumerate(kept)), has_letter("text").alias("_letters"), score("text").alias("_told"))
+    return rows.select(*(F.col(f"_{i}").alias(c) for i, c in enumerate(columns)),
+                       F.when(F.col("_letters"), F.col("_told.lang_pred")).otherwise(UNDETERMINED).alias("lang_pred"),
+                       F.when(F.col("_letters"), F.col("_told.score")).otherwise(0.0).alias("score"))

@@ -30,8 +30,7 @@ class WordTokenizer(WordEndBpe):
     def __init__(self, path: str):
         super().__init__(path)
         # Encodes words that are normalized already and stand between spaces.
-        self.words = Tokenizer.from_file(path)
-        self.words.normalizer = None
+        self.words = Tokenizer(self.tokenizer.model)
         self.words.pre_tokenizer = pre_tokenizers.Sequence([
             pre_tokenizers.Split(" ", "removed"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.ends_word = np.array([t.endswith(self.word_end) for t in self.tokens.to_pylist()])
