@@ -11,6 +11,7 @@ cost that doesn't depend on n.
 
 from __future__ import annotations
 
+import ctypes
 from dataclasses import dataclass
 
 import numpy as np
@@ -109,10 +110,19 @@ def words_of(texts: pa.Array | pa.ChunkedArray, lower_ascii: bool = False) -> Wo
     return Words(hashes, np.searchsorted(starts, offsets), starts, ends, data)
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system: Arrow's, and NumPy's where the C library can."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 1 << 20):
     """Cut a record batch into runs of rows whose texts hold about ``most_bytes`` together.
 
-    Keeps the NumPy working set bounded whatever the text lengths; a longer text stands alone.
+    Keeps the NumPy working set bounded whatever the text lengths; a longer text stands alone. In the
+    end, memory held for later use is given back, since a worker outlives its task.
     """
     _, offsets = utf8(batch[column])
     start = 0
@@ -121,3 +131,4 @@ def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 1 << 20):
         end = min(max(end, start + 1), len(batch))
         yield batch.slice(start, end - start)
         start = end
+    give_back_memory()
