@@ -71,19 +71,18 @@ def day_statistics(values: DataFrame, keys: list[str], classes: int = 7,
                    approx_accuracy: int | None = None) -> DataFrame:
     """Per group: n_values, quantile breaks, lo and hi of the non-null ``value`` column.
 
-    Exact breaks interpolate linearly between order statistics and are found by
-    ranking values across partitions (``quantiles.exact_breaks``), so no group
-    has to fit one task. With ``approx_accuracy`` set, ``percentile_approx``
-    bounds memory per group instead; its rank error is at most n / accuracy.
+    Exact breaks interpolate linearly between order statistics; only values near
+    them are ranked (``quantiles.exact_statistics``), so no group has to fit one
+    task. With ``approx_accuracy`` set, one pass of ``percentile_approx`` gives
+    breaks whose rank error is at most n / accuracy.
     """
-    n = F.count("value")
-    basic = [n.cast("int").alias("n_values"), F.min("value").alias("lo"), F.max("value").alias("hi")]
     if approx_accuracy is None:
-        found = values.groupBy(*keys).agg(*basic).join(quantiles.exact_breaks(values, keys, classes), keys, "left")
-        return found.select(*keys, "n_values", "breaks", "lo", "hi")
+        return quantiles.exact_statistics(values, keys, classes)
+    n = F.count("value")
     breaks = F.percentile_approx(F.col("value"), class_probabilities(classes), approx_accuracy)
     return values.groupBy(*keys).agg(
-        basic[0], F.when(n > 0, breaks.cast("array<double>")).alias("breaks"), basic[1], basic[2])
+        n.cast("int").alias("n_values"), F.when(n > 0, breaks.cast("array<double>")).alias("breaks"),
+        F.min("value").alias("lo"), F.max("value").alias("hi"))
 
 
 def quantile_breaks(panel: DataFrame, regions: DataFrame, name: str, classes: int = 7,

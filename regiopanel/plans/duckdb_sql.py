@@ -484,8 +484,8 @@ SELECT eff.request_id, layer.region, layer.e AS effective_date, layer.value, lay
        CASE WHEN layer.method = 'linear' THEN {_position('layer.value', 'layer.lo', 'layer.hi')} END AS position
 FROM eff JOIN layer ON layer.e = eff.e AND layer.i = eff.i"""
 
-SERIES_REQUESTS_BATCH_SQL = f"""{WITH_PANEL}, {VALIDATION_CTE},
-reqs AS (SELECT request_id, regions[1] AS rg, date_from AS lo, date_to AS hi, indicator AS i
+_SERIES_STARTS = f"""{WITH_PANEL}, {VALIDATION_CTE},
+reqs AS (SELECT request_id, regions[1] AS rg, date_from, date_from AS lo, date_to AS hi, indicator AS i
          FROM {_valid('region')}),
 long AS ({_unpivot(INDICATOR_NAMES)}),
 fc AS (SELECT min(date) AS fc FROM panel WHERE {_ALL_PRESENT}),
@@ -493,7 +493,9 @@ gaps AS (SELECT q.request_id, bool_or(l.value IS NULL) AS g FROM reqs q
          JOIN long l ON l.region = q.rg AND l.indicator = q.i AND l.date BETWEEN q.lo AND q.hi
          WHERE lower(q.i) LIKE '%active%' GROUP BY q.request_id),
 st AS (SELECT q.*, CASE WHEN coalesce(gaps.g, false) AND fc.fc IS NOT NULL THEN fc.fc ELSE q.lo END AS s
-       FROM reqs q LEFT JOIN gaps ON gaps.request_id = q.request_id, fc)
+       FROM reqs q LEFT JOIN gaps ON gaps.request_id = q.request_id, fc)"""
+
+SERIES_REQUESTS_BATCH_SQL = f"""{_SERIES_STARTS}
 SELECT st.request_id, l.region, l.date, l.value AS indicator, st.s AS effective_from
 FROM st JOIN long l ON l.region = st.rg AND l.indicator = st.i AND l.date BETWEEN st.s AND st.hi"""
 
@@ -509,6 +511,21 @@ rows AS (SELECT q.request_id, p.*, unnest(q.names) AS indicator FROM reqs q
          JOIN panel p ON p.region = q.rg AND p.date BETWEEN q.lo AND q.hi)
 SELECT request_id, region, strftime(date, '%Y-%m-%d') AS date, indicator, {_VALUE_CASE} AS value FROM rows"""
 
+REQUEST_ANSWER_FILES_SQL = f"""WITH answers AS ({EXTRACT_REQUESTS_BATCH_SQL}),
+counted AS (SELECT request_id, region, count(*) AS records,
+                   count(*) * 2 - count(indicator) - count(value) AS na_cells FROM answers GROUP BY ALL),
+{VALIDATION_CTE},
+asked AS (SELECT DISTINCT request_id FROM {_valid('extract')})
+SELECT asked.request_id, 'request_id=' || asked.request_id AS folder, 'region,date,indicator,value' AS header, c.region,
+       coalesce(c.records, 0) AS records, coalesce(c.na_cells, 0) AS na_cells
+FROM asked LEFT JOIN counted c ON c.request_id = asked.request_id"""
+
+SERIES_REQUESTS_SUMMARY_SQL = f"""{_SERIES_STARTS}
+SELECT st.request_id, st.rg AS region, st.i AS indicator, st.date_from, st.hi AS date_to, st.s AS effective_from,
+       (SELECT count(*) FROM panel p WHERE p.region = st.rg AND p.date BETWEEN st.s AND st.hi) AS row_count,
+       st.s > st.hi AS reversed
+FROM st"""
+
 COMPARE_REQUESTS_BATCH_SQL = f"""{WITH_PANEL}, {VALIDATION_CTE},
 counts AS (SELECT indicator, count(*) AS requests FROM {_valid('compare')} GROUP BY indicator),
 long AS ({_unpivot(COMPARABLE_NAMES)})

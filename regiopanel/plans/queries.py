@@ -373,13 +373,27 @@ def series_requests_batch(spark, tables_dir):
     return requests.series_requests_batch(_panel(spark, tables_dir), _t(spark, tables_dir).view_requests())
 
 
+def _answered_extracts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
+    """The extract requests' answers, computed once, and the folder with a CSV folder for each."""
+    root, log = job_folder(spark, "extract_requests"), _t(spark, tables_dir).view_requests()
+    answers = requests.extract_requests_batch(_panel(spark, tables_dir), log)
+    answers = spark.read.parquet(snapshots.publish(answers, f"{root}/answers"))
+    return answers, requests.write_request_answers(answers, requests.valid_requests(log, "extract"), f"{root}/files")
+
+
 def extract_requests_batch(spark, tables_dir):
     """Answer the extract requests once, write each answer as its own CSV folder, return the answers."""
-    root = job_folder(spark, "extract_requests")
-    answers = requests.extract_requests_batch(_panel(spark, tables_dir), _t(spark, tables_dir).view_requests())
-    answers = spark.read.parquet(snapshots.publish(answers, f"{root}/answers"))
-    requests.write_request_answers(answers, f"{root}/files")
-    return answers
+    return _answered_extracts(spark, tables_dir)[0]
+
+
+def request_answer_files(spark, tables_dir):
+    """Write the extract requests' answers and report what the files hold."""
+    return requests.answer_files(spark, _answered_extracts(spark, tables_dir)[1])
+
+
+def series_requests_summary(spark, tables_dir):
+    """Per valid region request, the start of its series and its number of rows."""
+    return requests.series_requests_summary(_panel(spark, tables_dir), _t(spark, tables_dir).view_requests())
 
 
 def compare_requests_batch(spark, tables_dir):

@@ -21,11 +21,11 @@ CORE = ["indicator_panel", "feed_latest_revision", "scan_population", "quantile_
         "map_classes_all_dates", "snapshot_requests_batch", "series_requests_batch", "extract_requests_batch",
         "feed_validation_report", "revision_audit", "coverage_report", "region_catalog", "summary_text",
         "feed_quarantine", "request_validation", "panel_incremental_merge", "series_gap_report", "weekly_region_report",
-        "extract_download_job", "dashboard_refresh_job"]
+        "extract_download_job", "dashboard_refresh_job", "request_answer_files", "series_requests_summary"]
 
 
 def test_every_query_is_registered_once():
-    assert len(NAMES) == len(set(NAMES)) == 77
+    assert len(NAMES) == len(set(NAMES)) == 79
     assert len(WITH_SQL) >= 60
 
 

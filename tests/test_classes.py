@@ -161,3 +161,21 @@ def test_breaks_over_many_days_and_partitions(spark, pairs, parts, reuse):
         spark.conf.unset("spark.sql.exchange.reuse")
     days = {d for _, d, _ in rows}
     assert found.keys() == days and all(_close(found[d], _defined_breaks([v for _, x, v in rows if x == d])) for d in days)
+
+
+def test_wide_groups_have_exact_breaks(spark):
+    """Groups far above the size that is ranked whole: distinct, heavily tied and skewed values."""
+    size = 60_000
+    made = {"distinct": "id * 7919 % 60000", "tied": "if(id % 3 = 0, 5, id % 11)", "skewed": "exp(id / 2000)",
+            "constant": "7", "missing": "if(id % 2 = 0, null, -id)"}
+    rows = spark.range(size).selectExpr("stack({}, {}) as (kind, value)".format(
+        len(made), ", ".join(f"'{kind}', cast({value} as double)" for kind, value in made.items())))
+    values = {kind: [] for kind in made}
+    for row in rows.collect():
+        values[row.kind].append(row.value)
+    found = {r.kind: r for r in aggregates.day_statistics(rows, ["kind"], 7).collect()}
+    assert found.keys() == made.keys()
+    for kind, row in found.items():
+        known = [v for v in values[kind] if v is not None]
+        assert (row.n_values, row.lo, row.hi) == (len(known), min(known), max(known))
+        assert _close(row.breaks, _defined_breaks(known))

@@ -163,6 +163,6 @@ def test_csv_keeps_blanks_around_text(spark, tmp_path):
     df = spark.createDataFrame([(1, n, None) for n in names], "request_id bigint, region string, value double")
     back = sinks.csv_round_trip(spark, df, str(tmp_path / "one"))
     assert sorted(r.region for r in back.collect()) == sorted(names)
-    root = requests.write_request_answers(df, str(tmp_path / "many"))
+    root = requests.write_request_answers(df, df, str(tmp_path / "many"))
     back = sinks.read_csv(spark, f"{root}/request_id=1", "region string, value double")
     assert sorted((r.region, r.value) for r in back.collect()) == sorted((n, None) for n in names)
