@@ -13,6 +13,7 @@ import base64
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ _ESCAPE = re.compile(rf"([<\[])(\\*)(?={_TAILS})")
 _UNESCAPE = re.compile(rf"([<\[])\\(\\*)(?={_TAILS})")
 # How the vocabulary splits text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+BLANKS_AT_ONCE = 50_000  # the library overflows its stack on runs of several 100,000
+_BLANKS = re.compile(rf"\s{{1,{BLANKS_AT_ONCE}}}")
 TURN_DDL = "conv_id long, turn long, ids array<int>, loss_mask array<boolean>"
 
 
@@ -51,6 +54,14 @@ def encoding(ranks_path: str) -> tiktoken.Encoding:
                              special_tokens={c: first + i for i, c in enumerate((TURN, TEXT, END))})
 
 
+def encode(coder: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text. A run of more than ``BLANKS_AT_ONCE`` blanks is encoded in parts of that size."""
+    cuts = [0, len(text)]
+    if len(text) > BLANKS_AT_ONCE:
+        cuts[1:1] = [run.end() for run in _BLANKS.finditer(text) if run.end() - run.start() == BLANKS_AT_ONCE]
+    return [i for start, end in pairwise(cuts) for i in coder.encode_ordinary(text[start:end])]
+
+
 def assemble(segments: list[tuple[list[int], bool]]) -> tuple[np.ndarray, np.ndarray]:
     """Join encoded segments; the mask is true over those marked as trained on.
 
@@ -77,8 +88,8 @@ def format_turns(turns: DataFrame, ranks_path: str) -> DataFrame:
         turn, text_mark, end = ([coder.encode_single_token(c)] for c in (TURN, TEXT, END))
         for batch in batches:
             for part in slices(batch, "text"):
-                done = [assemble([(turn, False), (coder.encode_ordinary(escape(role or "")), False), (text_mark, False),
-                                  (coder.encode_ordinary(escape(text or "")), role == "assistant"), (end, False)])
+                done = [assemble([(turn, False), (encode(coder, escape(role or "")), False), (text_mark, False),
+                                  (encode(coder, escape(text or "")), role == "assistant"), (end, False)])
                         for role, text in zip(part["role"].to_pylist(), part["text"].to_pylist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [part["conv_id"], part["turn"], pa.array([d[0] for d in done], pa.list_(pa.int32())),

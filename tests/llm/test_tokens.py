@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 from collections import Counter
@@ -124,3 +125,13 @@ def test_chat_turns_come_back_and_only_answers_are_trained_on(spark):
         assert not any(c in chat.escape(text or "") for c in chat.CONTROL)
     found = {r["conv_id"]: r for r in chat.describe_conversations(chat.format_turns(frame, RANKS), RANKS).collect()}
     assert {k: (r["n_turns"], r["loss_chars"]) for k, r in found.items()} == {1: (5, 25), 2: (1, 0), None: (1, 0)}
+
+
+def test_long_runs_of_blanks_and_conversation_digests(spark):
+    """Made-up turns, one with a million blanks; digests follow from the texts in order of turn."""
+    turns = [(0, "user", " " * 1_000_000 + "a"), (1, "assistant", "\n\t" * 60_000), (2, "user", "b"), (3, "assistant", "[INST]")]
+    frame = spark.createDataFrame([(1, *t) for t in reversed(turns)], "conv_id long, turn long, role string, text string")
+    row = chat.describe_conversations(chat.format_turns(frame, RANKS), RANKS).first()
+    said, trained = "".join(f"{r}\n{t}\n" for _, r, t in turns), "".join(t for _, r, t in turns if r == "assistant")
+    assert (row["turns_sha256"], row["loss_sha256"], row["loss_chars"]) == (
+        hashlib.sha256(said.encode()).hexdigest(), hashlib.sha256(trained.encode()).hexdigest(), len(trained))
