@@ -4,6 +4,10 @@ Items that share a bucket may be similar. All items joined by chains of shared b
 neighbourhood, which holds every similar pair and reaches each item's content once, not once per
 bucket. A large neighbourhood is split into blocks, and every pair of blocks is a cell that one task
 compares in full. A cell reports one link per item, so a group of n copies gives n rows, not n * n.
+
+Links, buckets and neighbourhoods grow with the rows, so their joins are asked to merge sorted sides.
+Left to itself, Spark would go by the size of compressed files and broadcast millions of rows, which
+the driver has to hold.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ _CONTRACTED = 1_000_000  # links a task holds at once
 def shared_bucket_links(buckets: DataFrame) -> DataFrame:
     """``a``, ``b``: each item of a bucket with the bucket's least item; input ``bucket``, ``item``."""
     least = buckets.groupBy("bucket").agg(F.min("item").alias("b"), F.max("item").alias("_last")).where("b < _last")
-    return buckets.join(least, "bucket").where("item > b").select(F.col("item").alias("a"), "b")
+    return buckets.join(least.hint("merge"), "bucket").where("item > b").select(F.col("item").alias("a"), "b")
 
 
 def contract(u: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -77,9 +81,10 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
         both = links.unionAll(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = _contracted(both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")))
+        large = _contracted(both.where("v > u").join(least.hint("merge"), "u").select(
+            F.col("v").alias("u"), F.col("m").alias("v")))
         least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        small = large.join(least.hint("merge"), "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         links = stored(small.unionAll(least.select("u", F.col("m").alias("v"))).distinct(), "components")
     return links.select(F.col("u").alias("item"), F.col("v").alias("component")).unionAll(
         links.select("v", "v").distinct())
@@ -110,7 +115,7 @@ def cells(members: DataFrame, weight: str, most: int) -> DataFrame:
     """
     sizes = members.groupBy("component").agg(F.ceil(F.sum(weight) / most).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("item"), F.col("blocks")).cast("int")
-    placed = members.join(sizes, "component").withColumn("block", block)
+    placed = members.join(sizes.hint("merge"), "component").withColumn("block", block)
     spread = placed.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     return spread.withColumns({"row": F.least("block", "_other"), "column": F.greatest("block", "_other")}).drop(
         "_other", "blocks")

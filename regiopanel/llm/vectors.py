@@ -140,14 +140,15 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
         F.min("vec_id").alias("item"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")), "vectors")
     bits, keys = bucket_plan(classes.count(), cosine)
     near = connected_components(shared_bucket_links(_buckets(classes, bits, keys)))
-    members = classes.select("item", "copies", "embedding", F.lit(1).alias("weight")).join(near, "item")
+    members = classes.select("item", "copies", "embedding", F.lit(1).alias("weight")).join(near.hint("merge"), "item")
     compared = stored(cells(members, "weight", CELL_VECTORS).groupBy("component", "row", "column").applyInArrow(
         _confirm(cosine), "a long, b long, links long"), "vector-links")
     groups = connected_components(compared.select("a", "b")).select("item", "component")
     links = compared.groupBy(F.col("a").alias("item")).agg(F.sum("links").alias("links"))
-    of_class = classes.drop("embedding").join(groups, "item", "left").join(links, "item", "left").select(
+    of_class = classes.drop("embedding").join(groups.hint("merge"), "item", "left").join(
+        links.hint("merge"), "item", "left").select(
         "k1", "k2", F.coalesce("component", "item").alias("_component"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("_links"))
-    return known.join(of_class, ["k1", "k2"], "left").select(
+    return known.join(of_class.hint("merge"), ["k1", "k2"], "left").select(
         "vec_id", F.coalesce("_links", F.lit(0)).alias("n_links"), F.coalesce("_component", "vec_id").alias("component_id"),
     ).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.col("component_id").isNull()))

@@ -171,6 +171,15 @@ def test_vectors_equal_all_pairs(spark):
         i: (sum(i in pair for pair in links), groups[i]) for i, _ in rows}
 
 
+def test_links_and_groups_of_vectors_are_not_broadcast(spark):
+    rows = spark.createDataFrame([(i, [1.0, float(i % 3)]) for i in range(9)], "vec_id long, embedding array<float>")
+    buckets = rows.selectExpr("vec_id AS item", "vec_id % 2 AS bucket")
+    members = rows.selectExpr("vec_id AS item", "vec_id % 2 AS component", "1 AS weight")
+    for found in (vectors.near_vectors(rows), grouping.shared_bucket_links(buckets), grouping.cells(members, "weight", 2)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_pairs_at_the_threshold_share_a_bucket():
     rng = np.random.default_rng(8)
     a, b = rng.standard_normal((2, 5000, 64))
