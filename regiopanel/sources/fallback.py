@@ -3,8 +3,7 @@
 Each regional file comes from its primary download when that download is
 complete, else from a complete mirror copy of the same file. National polls
 count when complete. The choice is made on the download log (one row per
-download) and applied to the feed with a semi join, so feed lines are never
-shuffled for it.
+download) and applied to the feed with a semi join.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regiopanel.sources import snapshots
+from regiopanel.sources.feed import by_download
 
 
 def chosen_downloads(fetches: DataFrame) -> DataFrame:
@@ -32,13 +32,13 @@ def chosen_downloads(fetches: DataFrame) -> DataFrame:
 
 def refreshed_feed(raw_feed: DataFrame, fetches: DataFrame) -> DataFrame:
     """The chosen lines, raw text unchanged, exact repeats kept."""
-    return raw_feed.join(chosen_downloads(fetches), "fetch_id", "left_semi").select(*raw_feed.columns)
+    return raw_feed.join(by_download(chosen_downloads(fetches)), "fetch_id", "left_semi").select(*raw_feed.columns)
 
 
 def set_aside_lines(raw_feed: DataFrame, fetches: DataFrame) -> DataFrame:
     """Lines of partial downloads, kept aside for inspection."""
     partial = fetches.where(F.col("status") == "partial").select("fetch_id")
-    return raw_feed.join(partial, "fetch_id", "left_semi").select(*raw_feed.columns)
+    return raw_feed.join(by_download(partial), "fetch_id", "left_semi").select(*raw_feed.columns)
 
 
 def refresh_feed_snapshot(spark: SparkSession, raw_feed: DataFrame, fetches: DataFrame, root: str) -> dict:

@@ -12,8 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from regiopanel.functions.geometry import wkb_problem
+from regiopanel.plans import reports
 from regiopanel.sources import boundaries as boundary_src
-from regiopanel.sources import fallback, sinks, snapshots
+from regiopanel.sources import fallback, feed, sinks, snapshots
 from regiopanel.sources.feed import read_feed, scan_feed_text
 from regiopanel.sources.tables import InputTables
 
@@ -166,3 +167,12 @@ def test_csv_keeps_blanks_around_text(spark, tmp_path):
     root = requests.write_request_answers(df, df, str(tmp_path / "many"))
     back = sinks.read_csv(spark, f"{root}/request_id=1", "region string, value double")
     assert sorted((r.region, r.value) for r in back.collect()) == sorted((n, None) for n in names)
+
+
+def test_feed_lines_meet_the_download_log_unsorted_and_without_a_broadcast(spark):
+    raw = spark.createDataFrame([], ", ".join(f"{c} {'bigint' if c == 'fetch_id' else 'string'}" for c in feed.RAW_FEED_COLUMNS))
+    log = spark.createDataFrame([], "fetch_id bigint, fetched_at timestamp_ntz, file_name string, source string, status string")
+    for found in (feed.lines_of_complete_downloads(feed.clean_lines(raw), log), reports.feed_quarantine(raw, log),
+                  fallback.set_aside_lines(raw, log)):
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+        assert "ShuffledHashJoin" in plan and "Broadcast" not in plan and "SortMergeJoin" not in plan
