@@ -93,3 +93,11 @@ def test_region_numbering_is_consecutive_across_partitions(spark, names, parts):
     rest = sorted(names[1:], key=lambda s: s.encode("utf-8"))
     assert got == [names[0]] + rest
     assert sorted(r.position for r in rows) == list(range(1, len(names) + 1))
+
+
+def test_exact_breaks_are_counted_without_sorting_all_values(spark):
+    from regiopanel.operators import aggregates
+
+    values = spark.range(1000).selectExpr("cast(id % 300 as int) as day", "cast(id as double) as value")
+    first = _plan(aggregates.day_statistics(values, ["day"])).rsplit("Range", 1)[0].rsplit("Exchange", 1)[1]
+    assert "HashAggregate" in first and "Object" not in first and "Sort" not in first
