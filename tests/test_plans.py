@@ -101,3 +101,11 @@ def test_exact_breaks_are_counted_without_sorting_all_values(spark):
     values = spark.range(1000).selectExpr("cast(id % 300 as int) as day", "cast(id as double) as value")
     first = _plan(aggregates.day_statistics(values, ["day"])).rsplit("Range", 1)[0].rsplit("Exchange", 1)[1]
     assert "HashAggregate" in first and "Object" not in first and "Sort" not in first
+
+
+def test_the_revision_audit_sends_each_line_once_per_key(spark, data_dir):
+    from regiopanel.plans import reports
+
+    t = InputTables(spark, f"{data_dir}/sf0.001")
+    plan = _plan(reports.revision_audit(t.case_feed(), t.feed_fetches()))
+    assert "Expand" not in plan and plan.count("Exchange hashpartitioning(region") == 1
