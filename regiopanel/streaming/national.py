@@ -44,8 +44,10 @@ def merge_national_batch(spark: SparkSession, raw_lines: DataFrame, fetches: Dat
     Lines whose download is not logged yet wait for a later batch, as in the panel merge.
     """
     raw_lines = jobs.with_waiting_lines(spark, raw_lines, root)
-    lines = feed_src.lines_of_complete_downloads(feed_src.clean_lines(raw_lines, cfg), fetches)
-    national = filters.from_start_date(lines.where(F.col("region") == cfg.national_region), cfg)
+    lines = feed_src.clean_lines(raw_lines, cfg).where(F.col("region") == cfg.national_region)
+    # Batches add up, so neither their lines nor the log are sent to every task through the driver.
+    known = lines.join(feed_src.by_download(feed_src.complete_downloads(fetches)), "fetch_id")
+    national = filters.from_start_date(known, cfg)
     batch_best = _two_latest(revisions.latest_revision(national))
     if snapshots.latest_version(spark, f"{root}/state") is not None:
         candidates = batch_best.unionByName(_read_state(spark, root))

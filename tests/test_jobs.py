@@ -164,3 +164,16 @@ def test_a_rebuild_keeps_lines_of_unlogged_downloads(spark, tables, full_panel,
     assert spark_rows(jobs.read_panel(spark, root)) != full_panel
     jobs.merge_downloads(spark, feed.limit(0), fetches, stats, root)
     assert spark_rows(jobs.read_panel(spark, root)) == full_panel
+
+
+def test_national_batches_are_not_broadcast(spark, tables, tmp_path, monkeypatch):
+    plans, latest = [], national.revisions.latest_revision
+
+    def seen(lines):
+        plans.append(lines._jdf.queryExecution().executedPlan().toString())
+        return latest(lines)
+
+    monkeypatch.setattr(national.revisions, "latest_revision", seen)
+    national.merge_national_batch(spark, tables.case_feed(), tables.feed_fetches(), tables.population_stats(),
+                                  str(tmp_path / "batch"))
+    assert "ShuffledHashJoin" in plans[0] and "Broadcast" not in plans[0]
