@@ -177,3 +177,11 @@ def test_national_batches_are_not_broadcast(spark, tables, tmp_path, monkeypatch
     national.merge_national_batch(spark, tables.case_feed(), tables.feed_fetches(), tables.population_stats(),
                                   str(tmp_path / "batch"))
     assert "ShuffledHashJoin" in plans[0] and "Broadcast" not in plans[0]
+
+
+def test_a_rebuild_meets_the_download_log_without_sorting_the_feed(spark, tables, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(jobs, "build_from_state", lambda _, state, *rest: plans.append(
+        state._jdf.queryExecution().executedPlan().toString()))
+    jobs.feed_to_panel_job(spark, tables.root, str(tmp_path / "hashed"))
+    assert "ShuffledHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
