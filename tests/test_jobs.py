@@ -76,6 +76,18 @@ def test_stream_upsert_survives_a_restart(spark, tables, full_panel, tmp_path):
     assert spark_rows(out) == full_panel
 
 
+def test_batches_of_a_stream_are_merged_as_they_add_up(spark, tables, full_panel, tmp_path, monkeypatch):
+    landing = tmp_path / "landing"
+    tables.case_feed().repartition(8).write.parquet(str(landing))
+    merged, merge = [], jobs.merge_downloads
+    monkeypatch.setattr(jobs, "merge_downloads", lambda *args: merged.append(1) or merge(*args))
+    lines = upsert.feed_stream(spark, str(landing), files_per_batch=1)
+    out = upsert.run_panel_upsert(spark, lines, tables.feed_fetches, tables.population_stats, str(tmp_path / "store"),
+                                  str(tmp_path / "checkpoint"))
+    assert spark_rows(out) == full_panel
+    assert 2 <= len(merged) <= 5
+
+
 def test_national_latest_stream(spark, tables, full_panel, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
